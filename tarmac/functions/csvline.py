@@ -8,21 +8,23 @@ same way whichever columns a query later selects (the CSV reader's
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.schemas import FLIGHT_FIELDS, FLIGHT_HEADER
 
-# One CSV field: a double-quoted field with "" as an escaped quote, or anything up to the next comma.
-# Fields start at the beginning of the line or right after a comma.
-CSV_FIELD = r'(?:^|(?<=,))("(?:[^"]|"")*"|[^,]*)'
+# One CSV field preceded by its comma: a double-quoted field with "" as an escaped quote, or
+# anything up to the next comma.  The line is prefixed with a comma, so every field has one.
+CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 # Accepted spellings of typed fields; surrounding spaces are not allowed.
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
+N_FIELDS = len(FLIGHT_FIELDS)
+
 
 def prepared_line(line: str | Column = "line") -> Column:
     """The line without one leading byte-order mark and one trailing carriage return."""
@@ -40,12 +42,12 @@ def is_header(prepared: Column) -> Column:
 
 def csv_fields(prepared: Column) -> Column:
     """The raw CSV fields of a line, quotes still in place."""
-    return F.regexp_extract_all(prepared, F.lit(CSV_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), prepared), F.lit(CSV_FIELD), 1)
 
 
-def _unquote(token: Column) -> Column:
+def unquote(token: Column) -> Column:
     quoted = token.startswith('"') & token.endswith('"') & (F.length(token) >= 2)
-    inner = F.regexp_replace(F.substring(token, 2, 2147483646), '"$', "")
+    inner = token.substr(F.lit(2), F.length(token) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(token)
 
 
@@ -53,36 +55,44 @@ def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """(value, parses) for one non-empty field text."""
     name = dtype.typeName()
     if name == "integer":
-        return text.try_cast("int"), text.rlike(INT_PATTERN) & text.try_cast("int").isNotNull()
+        v = text.try_cast("int")
+        return v, text.rlike(INT_PATTERN) & v.isNotNull()
     if name == "double":
-        return text.try_cast("double"), text.rlike(DECIMAL_PATTERN) & text.try_cast("double").isNotNull()
+        # Every string the pattern accepts parses as a double.
+        return text.try_cast("double"), text.rlike(DECIMAL_PATTERN)
     if name == "date":
-        d = F.try_to_date(text, F.lit("yyyy-MM-dd"))
-        return d, text.rlike(DATE_PATTERN) & d.isNotNull()
+        v = F.try_to_date(text, "yyyy-MM-dd")
+        return v, text.rlike(DATE_PATTERN) & v.isNotNull()
     return text, F.lit(True)
 
 
-def parse_flight_line(prepared: Column) -> Column:
-    """Parse a prepared line into a struct: field_count, well_formed and the 27 typed flight columns.
+def with_parsed_line(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add the parse of a raw line.
 
-    A line is well formed when it has exactly 27 fields and every non-empty field parses as
-    its type; empty fields are null.  Typed columns are null unless the line is well formed.
+    Added columns: ``blank``, ``header``, ``field_count`` and ``well_formed``, plus the 27
+    typed flight columns (null unless the line is well formed).  A line is well formed when
+    it has exactly 27 fields and every non-empty field parses as its type; empty fields are
+    null.  Each step is its own projection so that a line is tokenized once.
     """
-    tokens = csv_fields(prepared)
-    field_count = F.size(tokens)
-    values, checks = [], []
+    prepared = df.withColumn("_prep", prepared_line(line))
+    tokenized = prepared.withColumns(
+        {"blank": is_blank(F.col("_prep")), "header": is_header(F.col("_prep")), "_tok": csv_fields(F.col("_prep"))}
+    ).withColumn("field_count", F.size("_tok").cast("int"))
+    texts = tokenized.withColumns({f"_t{i}": unquote(F.get("_tok", i)) for i in range(N_FIELDS)})
+    typed, checks = {}, []
     for i, (name, dtype) in enumerate(FLIGHT_FIELDS):
-        text = _unquote(F.get(tokens, i))
+        text = F.col(f"_t{i}")
         present = text.isNotNull() & (text != "")
         value, parses = _typed(text, dtype)
-        values.append((name, F.when(present, value)))
+        typed[f"_v{i}"] = F.when(present, value)
         checks.append(~present | parses)
     values_ok = checks[0]
     for c in checks[1:]:
         values_ok = values_ok & c
-    well_formed = (field_count == len(FLIGHT_FIELDS)) & values_ok
-    return F.struct(
-        field_count.cast("int").alias("field_count"),
-        well_formed.alias("well_formed"),
-        *[F.when(well_formed, v).cast(dtype).alias(name) for (name, v), (_, dtype) in zip(values, FLIGHT_FIELDS)],
+    checked = texts.withColumns(typed).withColumn(
+        "well_formed", (F.col("field_count") == N_FIELDS) & F.coalesce(values_ok, F.lit(False))
+    )
+    out = checked.withColumns(
+        {name: F.when(F.col("well_formed"), F.col(f"_v{i}")).cast(dtype) for i, (name, dtype) in enumerate(FLIGHT_FIELDS)}
     )
+    return out.drop("_prep", "_tok", *[f"_t{i}" for i in range(N_FIELDS)], *[f"_v{i}" for i in range(N_FIELDS)])

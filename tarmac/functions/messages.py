@@ -8,7 +8,7 @@ JSON type of each of the four fields the speed layer uses is inspected.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.numeric import nan_to_null
@@ -49,54 +49,69 @@ def _kind(v: Column) -> Column:
     )
 
 
-def decode_message(value: str | Column = "value") -> Column:
-    """Decode raw message bytes into a struct.
+def with_decoded_message(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add the decoded fields of the raw message bytes in column ``value``.
 
-    Fields: ``reason`` (null when the message decodes, else 'null_value', 'bad_utf8',
-    'bad_json' or 'bad_type', the first that applies), ``ok``, and the four fields
-    ``ORIGIN`` (exactly as written), ``ARR_DELAY``, ``DEP_DELAY`` (NaN or absent give
-    null) and ``CANCELLED`` (absent gives 0.0, explicit null stays null); all four are
-    null when the message is not ok.
+    Added columns: ``reason`` (null when the message decodes, else 'null_value',
+    'bad_utf8', 'bad_json' or 'bad_type', the first that applies), ``ok``, and the four
+    fields ``ORIGIN`` (exactly as written), ``ARR_DELAY``, ``DEP_DELAY`` (NaN or absent
+    give null) and ``CANCELLED`` (absent gives 0.0, explicit null stays null); all four
+    are null when the message is not ok.
+
+    Each step is its own projection so that the payload is parsed once per message.
     """
-    raw = F.col(value) if isinstance(value, str) else value
+    raw = F.col(value)
+    keys = ("ORIGIN", "ARR_DELAY", "DEP_DELAY", "CANCELLED")
     text = F.try_validate_utf8(raw.cast("string"))
     wrapped = F.concat(F.lit("["), text, F.lit(f',"{_SENTINEL}"]'))
-    parsed = F.coalesce(
-        F.try_parse_json(wrapped),
-        F.try_parse_json(F.regexp_replace(wrapped, _NAN_TOKEN, "null")),
+    step1 = df.withColumns(
+        {
+            "_text_ok": text.isNotNull(),
+            "_parsed": F.coalesce(
+                F.try_parse_json(wrapped),
+                F.try_parse_json(F.regexp_replace(wrapped, _NAN_TOKEN, "null")),
+            ),
+        }
+    )
+    step2 = step1.withColumns(
+        {
+            "_one": F.coalesce(
+                (F.try_variant_get("_parsed", "$[1]", "string") == F.lit("\u0000"))
+                & F.try_variant_get("_parsed", "$[2]", "variant").isNull(),
+                F.lit(False),
+            ),
+            "_obj": F.try_variant_get("_parsed", "$[0]", "variant"),
+        }
     )
-    obj = F.try_variant_get(parsed, "$[0]", "variant")
-    one_object = (
-        parsed.isNotNull()
-        & (F.try_variant_get(parsed, "$[1]", "string") == F.lit("\u0000"))
-        & F.try_variant_get(parsed, "$[2]", "variant").isNull()
-        & F.schema_of_variant(obj).startswith("OBJECT")
+    step3 = step2.withColumns(
+        {"_is_object": F.coalesce(F.schema_of_variant("_obj").startswith("OBJECT"), F.lit(False))}
+        | {f"_v_{k}": F.try_variant_get("_obj", f"$.{k}", "variant") for k in keys}
     )
-    field = {k: F.try_variant_get(obj, f"$.{k}", "variant") for k in ("ORIGIN", "ARR_DELAY", "DEP_DELAY", "CANCELLED")}
-    kinds = {k: _kind(v) for k, v in field.items()}
-    types_ok = F.coalesce(kinds["ORIGIN"], F.lit("null")).isin("null", "string")
-    for k in ("ARR_DELAY", "DEP_DELAY", "CANCELLED"):
-        types_ok = types_ok & F.coalesce(kinds[k], F.lit("null")).isin("null", "number")
+    step4 = step3.withColumns({f"_k_{k}": F.coalesce(_kind(F.col(f"_v_{k}")), F.lit("absent")) for k in keys})
+    types_ok = F.col("_k_ORIGIN").isin("absent", "null", "string")
+    for k in keys[1:]:
+        types_ok = types_ok & F.col(f"_k_{k}").isin("absent", "null", "number")
     reason = (
         F.when(raw.isNull(), "null_value")
-        .when(text.isNull(), "bad_utf8")
-        .when(~F.coalesce(one_object, F.lit(False)), "bad_json")
+        .when(~F.col("_text_ok"), "bad_utf8")
+        .when(~(F.col("_one") & F.col("_is_object")), "bad_json")
         .when(~types_ok, "bad_type")
     )
-    ok = reason.isNull()
+    step5 = step4.withColumn("reason", reason).withColumn("ok", F.col("reason").isNull())
 
     def number(k: str) -> Column:
-        return nan_to_null(F.when(kinds[k] == "number", F.try_variant_get(field[k], "$", "double")))
-
-    cancelled = F.when(kinds["CANCELLED"].isNull(), F.lit(0.0)).otherwise(number("CANCELLED"))
-    return F.struct(
-        reason.alias("reason"),
-        ok.alias("ok"),
-        F.when(ok & (kinds["ORIGIN"] == "string"), F.try_variant_get(field["ORIGIN"], "$", "string")).alias("ORIGIN"),
-        F.when(ok, number("ARR_DELAY")).alias("ARR_DELAY"),
-        F.when(ok, number("DEP_DELAY")).alias("DEP_DELAY"),
-        F.when(ok, cancelled).alias("CANCELLED"),
+        return nan_to_null(F.when(F.col(f"_k_{k}") == "number", F.try_variant_get(f"_v_{k}", "$", "double")))
+
+    ok = F.col("ok")
+    step6 = step5.withColumns(
+        {
+            "ORIGIN": F.when(ok & (F.col("_k_ORIGIN") == "string"), F.try_variant_get("_v_ORIGIN", "$", "string")),
+            "ARR_DELAY": F.when(ok, number("ARR_DELAY")),
+            "DEP_DELAY": F.when(ok, number("DEP_DELAY")),
+            "CANCELLED": F.when(ok, F.when(F.col("_k_CANCELLED") == "absent", F.lit(0.0)).otherwise(number("CANCELLED"))),
+        }
     )
+    return step6.drop("_text_ok", "_parsed", "_one", "_obj", "_is_object", *[f"_{p}_{k}" for p in "vk" for k in keys])
 
 
 def decode_flight(value: str | Column = "value") -> Column:
@@ -106,4 +121,4 @@ def decode_flight(value: str | Column = "value") -> Column:
     return F.from_json(raw.cast("string"), ddl, {"dateFormat": "yyyy-MM-dd"})
 
 
-__all__ = ["encode_flight", "decode_message", "decode_flight", "FLIGHT_COLUMNS"]
+__all__ = ["encode_flight", "with_decoded_message", "decode_flight", "FLIGHT_COLUMNS"]

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.messages import decode_message
+from tarmac.functions.messages import with_decoded_message
 from tarmac.operators.cleaning import valid_condition
 
 WINDOW_SIZE = 100
@@ -28,26 +28,19 @@ def window_of(seq_col: str = "seq", size: int = WINDOW_SIZE):
 
 def decoded_deliveries(messages: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
     """Every delivery decoded; the payload is kept only when it does not decode."""
-    d = decode_message("value")
-    return messages.select(
+    base = messages.select("seq", "kafka_partition", "kafka_offset", "value")
+    return with_decoded_message(base, "value").select(
         "seq",
         window_of("seq", size).alias("window_id"),
         "kafka_partition",
         "kafka_offset",
-        d.alias("d"),
-        F.when(d["ok"].isNull() | ~d["ok"], F.col("value")).alias("bad_value"),
-    ).select(
-        "seq",
-        "window_id",
-        "kafka_partition",
-        "kafka_offset",
-        "d.reason",
-        "d.ok",
-        "d.ORIGIN",
-        "d.ARR_DELAY",
-        "d.DEP_DELAY",
-        "d.CANCELLED",
-        "bad_value",
+        "reason",
+        "ok",
+        "ORIGIN",
+        "ARR_DELAY",
+        "DEP_DELAY",
+        "CANCELLED",
+        F.when(~F.col("ok"), F.col("value")).alias("bad_value"),
     )
 
 

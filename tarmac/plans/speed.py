@@ -255,3 +255,21 @@ FROM flight_messages GROUP BY seq HAVING count(*) > 1
 MESSAGE_PREVIEW_SQL = f"""WITH {_FIRST_DELIVERY}
 SELECT seq, kafka_partition, kafka_offset, value FROM first ORDER BY seq LIMIT 10
 """
+
+RUNNING_AIRPORT_MEANS_SQL = f"""{_MESSAGES}
+SELECT ORIGIN AS origin, count(*) AS n_valid, avg(ARR_DELAY) AS mean_delay, avg(DEP_DELAY) AS mean_dep_delay
+FROM valid GROUP BY ORIGIN
+"""
+
+UPSERT_RECENT_DELAYS_SQL = f"""{_MESSAGES}, {_MEANS},
+firstw AS (SELECT DISTINCT CAST(floor(seq / 100) AS BIGINT) AS window_id FROM flight_messages
+           ORDER BY window_id LIMIT 10),
+upd AS (
+  SELECT origin, recent_delay, recent_dep_delay FROM (
+    SELECT *, row_number() OVER (PARTITION BY origin ORDER BY window_id DESC) AS rn
+    FROM means WHERE window_id IN (SELECT window_id FROM firstw))
+  WHERE rn = 1)
+SELECT * FROM upd
+UNION ALL
+SELECT r.origin, r.recent_delay, r.recent_dep_delay FROM recent_delays r WHERE r.origin NOT IN (SELECT origin FROM upd)
+"""
