@@ -9,7 +9,7 @@ pipeline is saved and every test flight is scored and stored.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -68,9 +68,9 @@ def train_and_test(flights: DataFrame, model_dir: str, scores_dir: str, split_da
     data = schedule_features(cleaning.clean_flights(flights))
     train = data.where(F.col("FL_DATE") < F.lit(split_date).cast("date"))
     test = data.where(F.col("FL_DATE") >= F.lit(split_date).cast("date"))
-    fitted = classifier_pipeline().fit(train)
-    fitted.write().overwrite().save(model_dir)
-    scored = fitted.transform(test).select(
+    classifier_pipeline().fit(train).write().overwrite().save(model_dir)
+    # Test flights are scored by the saved model, as a scoring job would load it.
+    scored = PipelineModel.load(model_dir).transform(test).select(
         "FL_DATE", "ORIGIN", "DEST", "OP_CARRIER", "label", vector_to_array("probability")[1].alias("score")
     )
     scored.write.mode("overwrite").parquet(scores_dir)
