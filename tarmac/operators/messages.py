@@ -102,9 +102,26 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def smallest_seqs(messages: DataFrame, n: int) -> DataFrame:
+    """The n smallest distinct seq values, without shuffling the whole topic.
+
+    Each try takes the L smallest deliveries with a top-k (every task keeps its own L
+    smallest), and doubles L until those hold n distinct seqs; L stays within n times the
+    largest number of deliveries of one seq.
+    """
+    limit = n
+    while True:
+        head = messages.select("seq").orderBy("seq").limit(limit)
+        distinct = head.distinct()
+        if distinct.count() >= n or head.count() < limit:
+            return distinct.orderBy("seq").limit(n)
+        limit *= 2
+
+
 def message_preview(messages: DataFrame, n: int = 10) -> DataFrame:
     """The n smallest distinct seq, each from its delivery with the smallest (partition, offset), raw."""
-    first_seqs = messages.select("seq").distinct().orderBy("seq").limit(n)
+    first_seqs = smallest_seqs(messages, n)
+    # At most n keys: a broadcast of bounded size.
     rows = messages.join(F.broadcast(first_seqs), "seq", "left_semi")
     first = F.min_by(F.struct("kafka_partition", "kafka_offset", "value"), F.struct("kafka_partition", "kafka_offset"))
     return rows.groupBy("seq").agg(first.alias("m")).select(

@@ -1,7 +1,8 @@
 """Approximate aggregates with bounded error and bounded memory per group.
 
 * Quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``); with an
-  accuracy of A the rank error is at most 1/A of the group's rows.
+  accuracy of A the rank error is at most 1/A of the group's rows (0.1% here, against
+  a 1% allowance), and the sketch per group stays small.
 * Distinct counts use HyperLogLog++ (``approx_count_distinct``); at a relative
   standard deviation of 1%, the 5% bound holds with a wide margin, and small sets
   are counted exactly by its sparse representation.
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
 DISTINCT_RSD = 0.01
 
 

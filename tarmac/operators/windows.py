@@ -9,7 +9,7 @@ greatest window in which it appeared, and airports never seen keep their prior r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.schemas import SPEED_VIEW_COLUMNS
@@ -35,12 +35,20 @@ def window_means(distinct: DataFrame) -> DataFrame:
     )
 
 
+def _newest(order: Column) -> list[Column]:
+    # One max_by per measure keeps fixed-width aggregation buffers, so Spark can hash-aggregate
+    # (a max_by over a struct would force a sort-based aggregation).  Window ids are unique per
+    # airport, so the measures come from the same row.
+    return [
+        F.max_by("window_id", order).alias("window_id"),
+        F.max_by("recent_delay", order).alias("recent_delay"),
+        F.max_by("recent_dep_delay", order).alias("recent_dep_delay"),
+    ]
+
+
 def latest_window_per_airport(means: DataFrame) -> DataFrame:
     """Each airport's row from its greatest window: the net effect of upserting windows in order."""
-    newest = F.max_by(F.struct("window_id", "recent_delay", "recent_dep_delay"), "window_id")
-    return means.groupBy("origin").agg(newest.alias("w")).select(
-        "origin", "w.window_id", "w.recent_delay", "w.recent_dep_delay"
-    )
+    return means.groupBy("origin").agg(*_newest(F.col("window_id")))
 
 
 def upsert_latest(prior: DataFrame, updates: DataFrame) -> DataFrame:
@@ -54,10 +62,7 @@ def upsert_latest(prior: DataFrame, updates: DataFrame) -> DataFrame:
     cols = ["origin", "window_id", "recent_delay", "recent_dep_delay"]
     both = prior.select(*cols).unionByName(updates.select(*cols))
     rank = F.coalesce(F.col("window_id"), F.lit(-1).cast("bigint"))
-    newest = F.max_by(F.struct("window_id", "recent_delay", "recent_dep_delay"), rank)
-    return both.groupBy("origin").agg(newest.alias("w")).select(
-        "origin", "w.window_id", "w.recent_delay", "w.recent_dep_delay"
-    )
+    return both.groupBy("origin").agg(*_newest(rank))
 
 
 def prior_table(recent: DataFrame) -> DataFrame:
