@@ -29,7 +29,8 @@ N_FIELDS = len(FLIGHT_FIELDS)
 def prepared_line(line: str | Column = "line") -> Column:
     """The line without one leading byte-order mark and one trailing carriage return."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(F.regexp_replace(c, "^\ufeff", ""), "\r$", "")
+    no_bom = F.when(c.startswith("\ufeff"), c.substr(F.lit(2), F.length(c))).otherwise(c)
+    return F.when(no_bom.endswith("\r"), no_bom.substr(F.lit(1), F.length(no_bom) - 1)).otherwise(no_bom)
 
 
 def is_blank(prepared: Column) -> Column:
@@ -46,24 +47,30 @@ def csv_fields(prepared: Column) -> Column:
 
 
 def unquote(token: Column) -> Column:
+    """A field without its surrounding double quotes, "" inside standing for one quote."""
     quoted = token.startswith('"') & token.endswith('"') & (F.length(token) >= 2)
     inner = token.substr(F.lit(2), F.length(token) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(token)
 
 
-def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(value, parses) for one non-empty field text."""
-    name = dtype.typeName()
-    if name == "integer":
-        v = text.try_cast("int")
-        return v, text.rlike(INT_PATTERN) & v.isNotNull()
-    if name == "double":
-        # Every string the pattern accepts parses as a double.
-        return text.try_cast("double"), text.rlike(DECIMAL_PATTERN)
-    if name == "date":
-        v = F.try_to_date(text, "yyyy-MM-dd")
-        return v, text.rlike(DATE_PATTERN) & v.isNotNull()
-    return text, F.lit(True)
+def raw_fields(prepared: Column) -> Column:
+    """The raw fields of a line, quotes still in place.
+
+    A line without a double quote is split on commas; only a line with a quote goes
+    through the quote-aware tokenizer, which gives the same fields for such lines.
+    """
+    return F.when(F.instr(prepared, '"') > 0, csv_fields(prepared)).otherwise(F.split(prepared, ",", -1))
+
+
+# Characters a typed field may hold; a field made only of these parses as its type exactly
+# when the cast succeeds (casts alone would also accept spaces, NaN, Infinity or 1d).
+_INT_CHARS = "0123456789+-"
+_DECIMAL_CHARS = "0123456789+-.eE"
+
+
+def _only(chars: str, texts: list[Column]) -> Column:
+    joined = F.concat_ws(",", *texts)
+    return F.length(F.translate(joined, chars + ",", "")) == 0
 
 
 def with_parsed_line(df: DataFrame, line: str = "line") -> DataFrame:
@@ -71,28 +78,36 @@ def with_parsed_line(df: DataFrame, line: str = "line") -> DataFrame:
 
     Added columns: ``blank``, ``header``, ``field_count`` and ``well_formed``, plus the 27
     typed flight columns (null unless the line is well formed).  A line is well formed when
-    it has exactly 27 fields and every non-empty field parses as its type; empty fields are
-    null.  Each step is its own projection so that a line is tokenized once.
+    it has exactly 27 fields and every non-empty field parses as its type (date yyyy-MM-dd,
+    integer, decimal number; no surrounding spaces); empty fields are null.
     """
     prepared = df.withColumn("_prep", prepared_line(line))
     tokenized = prepared.withColumns(
-        {"blank": is_blank(F.col("_prep")), "header": is_header(F.col("_prep")), "_tok": csv_fields(F.col("_prep"))}
+        {"blank": is_blank(F.col("_prep")), "header": is_header(F.col("_prep")), "_tok": raw_fields(F.col("_prep"))}
     ).withColumn("field_count", F.size("_tok").cast("int"))
-    texts = tokenized.withColumns({f"_t{i}": unquote(F.get("_tok", i)) for i in range(N_FIELDS)})
-    typed, checks = {}, []
+    texts = tokenized.withColumns({f"_t{i}": unquote(F.get(F.col("_tok"), i)) for i in range(N_FIELDS)})
+    values, ints, decimals = {}, [], []
     for i, (name, dtype) in enumerate(FLIGHT_FIELDS):
-        text = F.col(f"_t{i}")
-        present = text.isNotNull() & (text != "")
-        value, parses = _typed(text, dtype)
-        typed[f"_v{i}"] = F.when(present, value)
-        checks.append(~present | parses)
-    values_ok = checks[0]
-    for c in checks[1:]:
-        values_ok = values_ok & c
-    checked = texts.withColumns(typed).withColumn(
-        "well_formed", (F.col("field_count") == N_FIELDS) & F.coalesce(values_ok, F.lit(False))
-    )
+        t, kind = F.col(f"_t{i}"), dtype.typeName()
+        if kind == "date":
+            v = F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+        elif kind == "integer":
+            v = t.try_cast("int")
+            ints.append(t)
+        elif kind == "double":
+            v = t.try_cast("double")
+            decimals.append(t)
+        else:
+            v = t
+        values[f"_v{i}"] = F.when(t != "", v)
+    typed = texts.withColumns(values)
+    # Every non-empty typed field must have cast; the casts are evaluated once, above.
+    ok = (F.col("field_count") == N_FIELDS) & _only(_INT_CHARS, ints) & _only(_DECIMAL_CHARS, decimals)
+    for i, (_, dtype) in enumerate(FLIGHT_FIELDS):
+        if dtype.typeName() in ("date", "integer", "double"):
+            ok = ok & ((F.col(f"_t{i}") == "") | F.col(f"_v{i}").isNotNull())
+    checked = typed.withColumn("well_formed", F.coalesce(ok, F.lit(False)))
     out = checked.withColumns(
         {name: F.when(F.col("well_formed"), F.col(f"_v{i}")).cast(dtype) for i, (name, dtype) in enumerate(FLIGHT_FIELDS)}
     )
-    return out.drop("_prep", "_tok", *[f"_t{i}" for i in range(N_FIELDS)], *[f"_v{i}" for i in range(N_FIELDS)])
+    return out.drop("_prep", "_tok", *[f"_{p}{i}" for p in "tv" for i in range(N_FIELDS)])
