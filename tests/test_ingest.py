@@ -99,3 +99,23 @@ def test_cli_rejects_unknown_query_type(spark):
         cli.batch_report(spark, "nope")
     titles = [t for t, _ in cli.batch_report(spark, "stats")]
     assert titles == ["summary", "distribution", "busiest"]
+
+
+def test_files_read_as_lines_then_parsed(spark, scratch_dir):
+    from tarmac.sources.files import read_flight_csv, read_lines
+
+    # Made-up delivered file: a header, two flights, a blank line and a malformed line.
+    good = "2026-02-08,UO,1245,ECL,SHF,915,903.0,-12.0,13.0,916.0,1226.0,6.0,1253,1232.0,-21.0,0.0,,0.0,218.0,209.0,190.0,1368.0,,,,,"
+    text = "\n".join([FLIGHT_HEADER, good, good.replace("ECL", "ABC"), "", good.replace("903.0", "n/a")]) + "\n"
+    folder = os.path.join(scratch_dir, "files")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "ontime_0000_02_0001.csv"), "w") as f:
+        f.write(text)
+    lines = read_lines(spark, folder)
+    got = [(r.file_name, r.line_no) for r in lines.orderBy("line_no").collect()]
+    assert got == [("ontime_0000_02_0001.csv", i) for i in range(1, 6)]
+    counts = ingest.run_batch_job(spark, lines, os.path.join(scratch_dir, "job"), table="batch_views.files_check")
+    assert (counts["loaded_rows"], counts["clean_rows"], counts["airports"]) == (2, 2, 2)
+    # Spark's reader drops the malformed line only when its columns are parsed: a full read
+    # gives 2 rows while a bare count() gives 3, which is why the batch job parses lines itself.
+    assert len(read_flight_csv(spark, folder).collect()) == 2
