@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tarmac.functions.numeric import nan_to_null
 from tarmac.schemas import FLIGHT_COLUMNS, FLIGHT_FIELDS
 
-# The bare JSON token NaN, which Python writes for a float NaN, outside a string.
-_NAN_TOKEN = r"(?<=[:,\[]\s{0,32})NaN(?=\s*[,}\]])"
+# The bare JSON token NaN, which Python writes for a float NaN, after a colon, comma or bracket.
+_NAN_TOKEN = r"([:,\[]\s*)NaN(?=\s*[,}\]])"
 
 # Appended to the payload inside an array so that trailing content makes it invalid.
 _SENTINEL = "\\u0000"
@@ -67,9 +67,11 @@ def with_decoded_message(df: DataFrame, value: str = "value") -> DataFrame:
     step1 = df.withColumns(
         {
             "_text_ok": text.isNotNull(),
+            # Once the payload parses, it is an object exactly when it starts with a brace.
+            "_is_object": F.coalesce(text.rlike(r"^\s*\{"), F.lit(False)),
             "_parsed": F.coalesce(
                 F.try_parse_json(wrapped),
-                F.try_parse_json(F.regexp_replace(wrapped, _NAN_TOKEN, "null")),
+                F.try_parse_json(F.regexp_replace(wrapped, _NAN_TOKEN, "$1null")),
             ),
         }
     )
@@ -84,8 +86,7 @@ def with_decoded_message(df: DataFrame, value: str = "value") -> DataFrame:
         }
     )
     step3 = step2.withColumns(
-        {"_is_object": F.coalesce(F.schema_of_variant("_obj").startswith("OBJECT"), F.lit(False))}
-        | {f"_v_{k}": F.try_variant_get("_obj", f"$.{k}", "variant") for k in keys}
+        {f"_v_{k}": F.try_variant_get("_obj", f"$.{k}", "variant") for k in keys}
     )
     step4 = step3.withColumns({f"_k_{k}": F.coalesce(_kind(F.col(f"_v_{k}")), F.lit("absent")) for k in keys})
     types_ok = F.col("_k_ORIGIN").isin("absent", "null", "string")
