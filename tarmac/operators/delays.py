@@ -155,3 +155,19 @@ def hourly_delay_profile(clean: DataFrame, threshold: float = DELAY_THRESHOLD) -
         )
         .withColumn("delay_rate", percent("delayed_flights", "flights"))
     )
+
+
+def weekday_airport_delays(clean: DataFrame, threshold: float = DELAY_THRESHOLD) -> DataFrame:
+    """Per origin airport and ISO day of week of the flight date (1 Monday .. 7 Sunday)."""
+    weekday = (F.pmod(F.dayofweek("FL_DATE") + 5, F.lit(7)) + 1).cast("int")
+    return (
+        clean.where(F.col("FL_DATE").isNotNull())
+        .groupBy(F.col("ORIGIN").alias("origin"), weekday.alias("weekday"))
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.avg("ARR_DELAY").alias("avg_delay"),
+            F.avg(nan_to_null("DEP_DELAY")).alias("avg_dep_delay"),
+            F.count_if(delayed(threshold)).alias("delayed_flights"),
+        )
+        .withColumn("delay_rate", percent("delayed_flights", "flights"))
+    )

@@ -94,6 +94,11 @@ def hourly_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delays.hourly_delay_profile(clean_flights(spark, tables_dir))
 
 
+def airport_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay statistics per origin airport and day of week, for weekly staffing and schedule planning."""
+    return delays.weekday_airport_delays(clean_flights(spark, tables_dir))
+
+
 def approx_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.delay_quantiles(clean_flights(spark, tables_dir))
 
@@ -281,3 +286,14 @@ SELECT CAST(floor(CRS_DEP_TIME / 100) % 24 AS INTEGER) AS hour,
        count(*) FILTER (WHERE ARR_DELAY > 15) / count(*) * 100 AS delay_rate
 FROM clean WHERE CRS_DEP_TIME IS NOT NULL GROUP BY 1
 """
+
+AIRPORT_WEEKDAY_PROFILE_SQL = f"""
+WITH {_CLEAN}
+SELECT ORIGIN AS origin, CAST(isodow(FL_DATE) AS INTEGER) AS weekday,
+       count(*) AS flights,
+       avg(ARR_DELAY) AS avg_delay,
+       avg({_nn('DEP_DELAY')}) AS avg_dep_delay,
+       count(*) FILTER (WHERE ARR_DELAY > 15) AS delayed_flights,
+       count(*) FILTER (WHERE ARR_DELAY > 15) / count(*) * 100 AS delay_rate
+FROM clean WHERE FL_DATE IS NOT NULL GROUP BY 1, 2
+"""

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.operators import audit, cleaning, layers, messages, summaries
 from tarmac.plans import batch as batch_plans
 from tarmac.plans import speed as speed_plans
-from tarmac.sources import tables
+from tarmac.schemas import BATCH_VIEW_SCHEMA, BATCH_VIEW_TABLE
+from tarmac.sources import tables, views
 
 DEFAULT_AIRPORT = "JFK"
 CHANGES_K = 10
@@ -23,6 +24,18 @@ def _layers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return batch_plans.airport_delay_stats(spark, tables_dir), speed_plans.speed_layer(spark, tables_dir)
 
 
+def stored_layers(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    """Both layers read from the stored views, as a deployed dashboard serves them.
+
+    Every serving operator in ``tarmac.operators.layers`` and ``tarmac.operators.summaries``
+    takes these two frames; nothing is recomputed from the flight history or the topic.
+    """
+    batch = spark.table(BATCH_VIEW_TABLE) if spark.catalog.tableExists(BATCH_VIEW_TABLE) else (
+        spark.createDataFrame([], BATCH_VIEW_SCHEMA)
+    )
+    return batch, layers.complete_speed_rows(views.scan_speed_view(spark))
+
+
 def _comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.layer_comparison(*_layers(spark, tables_dir))
 
