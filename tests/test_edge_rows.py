@@ -162,3 +162,30 @@ def test_layer_comparison_and_labels(spark):
     kpis = summaries.overview_kpis(batch, speed.limit(0)).first()
     assert kpis.speed_mean_delay is None and kpis.speed_minus_batch is None and kpis.batch_airports == 3
     assert spark.range(1).select(minutes_label(F.lit(None).cast("double"))).first()[0] is None
+
+
+def test_misra_gries_keeps_capacity_and_error_bound(spark):
+    import random
+    from collections import Counter
+
+    from tarmac.operators import sketches
+
+    # Made-up stream: three heavy keys and a long tail, merged in four batches.
+    rng = random.Random(7)
+    population = ["HOT"] * 300 + ["WARM"] * 120 + ["MILD"] * 60 + [f"T{i}" for i in range(400)]
+    stream = [rng.choice(population) for _ in range(4000)]
+    capacity = 20
+    summary = spark.createDataFrame([], "key string, count long")
+    for b in range(4):
+        counts = Counter(stream[b * 1000:(b + 1) * 1000])
+        batch = spark.createDataFrame(list(counts.items()), "key string, count long")
+        merged = sketches.misra_gries_merge(summary, batch, capacity).collect()
+        summary = spark.createDataFrame([(r.key, r["count"]) for r in merged], "key string, count long")
+    estimates = {r.key: r["count"] for r in summary.collect()}
+    exact = Counter(stream)
+    assert len(estimates) <= capacity
+    bound = len(stream) / (capacity + 1)
+    for key, c in exact.items():
+        est = estimates.get(key, 0)
+        assert c - bound <= est <= c
+    assert {"HOT", "WARM", "MILD"} <= set(estimates)
