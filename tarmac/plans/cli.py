@@ -12,6 +12,7 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.operators import ranking, summaries
 from tarmac.plans import batch as batch_plans
@@ -33,13 +34,23 @@ def batch_report(spark: SparkSession, query_type: str = "top_delays", code: str
         return [("by_airport", ranking.lookup(view, code))]
     if query_type == "stats":
         return [
-            ("summary", summaries.global_summary(view)),
+            ("summary", summary_lines(view)),
             ("distribution", summaries.delay_distribution(view)),
             ("busiest", ranking.busiest_airports(view, 10)),
         ]
     raise ValueError(f"unknown query type {query_type!r}; available: {', '.join(QUERY_TYPES)}")
 
 
+def summary_lines(view: DataFrame) -> DataFrame:
+    """The global figures as display text: counts with thousands separators, the mean to two decimals."""
+    s = summaries.global_summary(view)
+    return s.select(
+        F.format_number("airports", 0).alias("airports"),
+        F.format_number("total_flights", 0).alias("total_flights"),
+        F.when(F.col("mean_avg_delay").isNotNull(), F.format_number("mean_avg_delay", 2)).alias("mean_avg_delay_min"),
+    )
+
+
 def batch_query_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the batch view of the flight history, then answer the default report (top_delays, k = 20)."""
     views.save_batch_view(batch_plans.airport_delay_stats(spark, tables_dir))
