@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import ranking, summaries
 from tarmac.plans import batch as batch_plans
-from tarmac.schemas import BATCH_VIEW_TABLE
+from tarmac.session import cluster_session
+from tarmac.schemas import BATCH_VIEW_SCHEMA, BATCH_VIEW_TABLE
 from tarmac.sources import views
 
 QUERY_TYPES = ("top_delays", "low_delays", "by_airport", "stats")
@@ -25,6 +26,8 @@ QUERY_TYPES = ("top_delays", "low_delays", "by_airport", "stats")
 def batch_report(spark: SparkSession, query_type: str = "top_delays", code: str = "JFK", limit: int = 20,
                  table: str = BATCH_VIEW_TABLE) -> list[tuple[str, DataFrame]]:
     """The titled result frames of one report type over the stored batch view."""
+    # Registers the table over its stored files when this session's catalog does not know it.
+    views.ensure_table(spark, table, BATCH_VIEW_SCHEMA)
     view = spark.table(table)
     if query_type == "top_delays":
         return [("top_delays", ranking.delay_report(view, limit, worst_first=True))]
@@ -65,7 +68,7 @@ def main(argv: list[str] | None = None) -> int:
     if query_type not in QUERY_TYPES:
         print(f"unknown query type {query_type!r}; available: {', '.join(QUERY_TYPES)}", file=sys.stderr)
         return 2
-    spark = SparkSession.builder.appName("tarmac-batch-report").getOrCreate()
+    spark = cluster_session("tarmac-batch-report")
     try:
         for title, frame in batch_report(spark, query_type, code, limit):
             print(f"== {title}")

@@ -21,6 +21,7 @@ from tarmac.functions.csvline import CSV_FIELD, DATE_PATTERN, DECIMAL_PATTERN, I
 from tarmac.functions.messages import encode_flight
 from tarmac.operators import cleaning, delays, flightfiles, numbering
 from tarmac.plans import speed as speed_plans
+from tarmac.session import cluster_session
 from tarmac.schemas import (
     BATCH_VIEW_TABLE,
     FLIGHT_FIELDS,
@@ -151,7 +152,7 @@ def main(argv: list[str] | None = None) -> int:
     """Command line: ``python -m tarmac.plans.ingest <flight_lines table or folder> [work folder]``."""
     argv = sys.argv[1:] if argv is None else argv
     logging.basicConfig(level=logging.INFO)
-    spark = SparkSession.builder.appName("tarmac-batch-job").getOrCreate()
+    spark = cluster_session("tarmac-batch-job")
     try:
         lines = spark.read.parquet(argv[0])
         work = argv[1] if len(argv) > 1 else job_folder(spark, "batch_job")
