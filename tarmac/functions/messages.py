@@ -55,8 +55,9 @@ def with_decoded_message(df: DataFrame, value: str = "value") -> DataFrame:
     Added columns: ``reason`` (null when the message decodes, else 'null_value',
     'bad_utf8', 'bad_json' or 'bad_type', the first that applies), ``ok``, and the four
     fields ``ORIGIN`` (exactly as written), ``ARR_DELAY``, ``DEP_DELAY`` (NaN or absent
-    give null) and ``CANCELLED`` (absent gives 0.0, explicit null stays null); all four
-    are null when the message is not ok.
+    give null) and ``CANCELLED`` (absent gives 0.0, explicit null stays null), plus
+    ``FL_DATE`` (a date, null unless written as yyyy-MM-dd); all are null when the
+    message is not ok.
 
     Each step is its own projection so that the payload is parsed once per message.
     """
@@ -110,6 +111,8 @@ def with_decoded_message(df: DataFrame, value: str = "value") -> DataFrame:
             "ARR_DELAY": F.when(ok, number("ARR_DELAY")),
             "DEP_DELAY": F.when(ok, number("DEP_DELAY")),
             "CANCELLED": F.when(ok, F.when(F.col("_k_CANCELLED") == "absent", F.lit(0.0)).otherwise(number("CANCELLED"))),
+            # The flight date, for lateness audits; null unless a yyyy-MM-dd string.
+            "FL_DATE": F.when(ok, F.try_to_date(F.try_variant_get("_obj", "$.FL_DATE", "string"), "yyyy-MM-dd")),
         }
     )
     return step6.drop("_text_ok", "_parsed", "_one", "_obj", "_is_object", *[f"_{p}_{k}" for p in "vk" for k in keys])

@@ -28,7 +28,7 @@ def window_of(seq_col: str = "seq", size: int = WINDOW_SIZE):
 
 def decoded_deliveries(messages: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
     """Every delivery decoded; the payload is kept only when it does not decode."""
-    base = messages.select("seq", "kafka_partition", "kafka_offset", "value")
+    base = messages.select("seq", "kafka_partition", "kafka_offset", "broker_ts", "value")
     return with_decoded_message(base, "value").select(
         "seq",
         window_of("seq", size).alias("window_id"),
@@ -40,6 +40,8 @@ def decoded_deliveries(messages: DataFrame, size: int = WINDOW_SIZE) -> DataFram
         "ARR_DELAY",
         "DEP_DELAY",
         "CANCELLED",
+        "FL_DATE",
+        "broker_ts",
         F.when(~F.col("ok"), F.col("value")).alias("bad_value"),
     )
 
@@ -48,7 +50,7 @@ def distinct_messages(messages: DataFrame, size: int = WINDOW_SIZE) -> DataFrame
     """One decoded row per seq, with ``deliveries`` and a ``valid`` flag.
 
     Columns: seq, window_id, kafka_partition, kafka_offset, reason, ok, ORIGIN,
-    ARR_DELAY, DEP_DELAY, CANCELLED, bad_value, deliveries, valid.
+    ARR_DELAY, DEP_DELAY, CANCELLED, FL_DATE, broker_ts, bad_value, deliveries, valid.
     """
     rows = decoded_deliveries(messages, size)
     payload = [c for c in rows.columns if c not in ("seq", "window_id")]
@@ -127,3 +129,28 @@ def message_preview(messages: DataFrame, n: int = 10) -> DataFrame:
     return rows.groupBy("seq").agg(first.alias("m")).select(
         "seq", "m.kafka_partition", "m.kafka_offset", "m.value"
     )
+
+
+LATE_AFTER_DAYS = 1
+
+
+def late_messages(distinct: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per airport, valid messages whose flight date lies more than ``late_after_days`` before delivery.
+
+    Lateness is counted in whole UTC days between the delivery time of the message's first
+    delivery and its flight date, independent of the session time zone.  Messages without a
+    flight date are left out.
+    """
+    delivered_day = F.floor(F.unix_timestamp("broker_ts") / F.lit(86400)).cast("bigint")
+    lateness = delivered_day - F.unix_date("FL_DATE")
+    return (
+        distinct.where(F.col("valid") & F.col("FL_DATE").isNotNull())
+        .withColumn("_late_days", lateness)
+        .groupBy(F.col("ORIGIN").alias("origin"))
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if(F.col("_late_days") > F.lit(late_after_days)).alias("late_messages"),
+            F.max("_late_days").cast("bigint").alias("max_late_days"),
+        )
+        .withColumn("late_share", F.col("late_messages") / F.col("messages") * 100)
+    )

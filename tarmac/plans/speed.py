@@ -43,6 +43,11 @@ def message_preview(spark: SparkSession, tables_dir: str, n: int = PREVIEW_N) ->
     return messages.message_preview(tables.flight_messages(spark, tables_dir), n)
 
 
+def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per airport, how many valid topic messages arrived more than a day after their flight date."""
+    return messages.late_messages(_distinct(spark, tables_dir))
+
+
 def window_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.window_means(_distinct(spark, tables_dir))
 
@@ -101,7 +106,7 @@ def top_recent(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFram
 # One row per seq from the delivery with the smallest (partition, offset), decoded.
 _FIRST_DELIVERY = """
 first AS (
-  SELECT seq, kafka_partition, kafka_offset, value FROM (
+  SELECT seq, kafka_partition, kafka_offset, broker_ts, value FROM (
     SELECT *, row_number() OVER (PARTITION BY seq ORDER BY kafka_partition, kafka_offset) AS rn
     FROM flight_messages) WHERE rn = 1)
 """
@@ -109,7 +114,7 @@ first AS (
 # DuckDB oracle for the decoding rules.  The bare NaN token is rewritten to null before parsing.
 _DECODED = """
 texts AS (
-  SELECT seq, kafka_partition, kafka_offset, value,
+  SELECT seq, kafka_partition, kafka_offset, broker_ts, value,
          CAST(floor(seq / 100) AS BIGINT) AS window_id,
          CASE WHEN value IS NULL THEN NULL
               WHEN NOT utf8_valid THEN NULL ELSE decode(value) END AS txt,
@@ -144,10 +149,14 @@ decoded AS (
     CASE WHEN reason IS NOT NULL THEN NULL
          WHEN t_can IS NULL THEN 0.0
          WHEN t_can = 'NULL' THEN NULL
-         ELSE CAST(json_extract(j, '$.CANCELLED') AS DOUBLE) END AS CANCELLED
+         ELSE CAST(json_extract(j, '$.CANCELLED') AS DOUBLE) END AS CANCELLED,
+    CASE WHEN reason IS NULL AND json_type(j, '$.FL_DATE') = 'VARCHAR'
+              AND regexp_full_match(json_extract_string(j, '$.FL_DATE'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN TRY_CAST(json_extract_string(j, '$.FL_DATE') AS DATE) END AS FL_DATE,
+    broker_ts
   FROM reasons),
 valid AS (
-  SELECT seq, window_id, ORIGIN, ARR_DELAY, DEP_DELAY FROM decoded
+  SELECT seq, window_id, ORIGIN, ARR_DELAY, DEP_DELAY, FL_DATE, broker_ts FROM decoded
   WHERE ok AND CANCELLED = 0 AND ORIGIN IS NOT NULL AND ORIGIN <> ''
     AND ARR_DELAY IS NOT NULL AND DEP_DELAY IS NOT NULL)
 """
@@ -163,7 +172,7 @@ SELECT seq, kafka_partition, kafka_offset, reason, value FROM decoded WHERE NOT
 """
 
 VALID_MESSAGES_SQL = f"""{_MESSAGES}
-SELECT * FROM valid
+SELECT seq, window_id, ORIGIN, ARR_DELAY, DEP_DELAY FROM valid
 """
 
 _MEANS = """
@@ -273,3 +282,13 @@ SELECT * FROM upd
 UNION ALL
 SELECT r.origin, r.recent_delay, r.recent_dep_delay FROM recent_delays r WHERE r.origin NOT IN (SELECT origin FROM upd)
 """
+
+LATE_MESSAGES_SQL = f"""{_MESSAGES},
+aged AS (
+  SELECT ORIGIN, CAST(floor(epoch(broker_ts) / 86400) AS BIGINT) - (FL_DATE - DATE '1970-01-01') AS late_days
+  FROM valid WHERE FL_DATE IS NOT NULL)
+SELECT ORIGIN AS origin, count(*) AS messages, count(*) FILTER (WHERE late_days > 1) AS late_messages,
+       CAST(max(late_days) AS BIGINT) AS max_late_days,
+       count(*) FILTER (WHERE late_days > 1) / count(*) * 100 AS late_share
+FROM aged GROUP BY ORIGIN
+"""
