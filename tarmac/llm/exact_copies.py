@@ -65,7 +65,7 @@ def take_in(docs: DataFrame, index: str, buckets: int = INDEX_BUCKETS) -> DataFr
 
 def without_copies(docs: DataFrame, index: str) -> DataFrame:
     """The rows of the delivery that stay, with all their columns; repeated rows come out once."""
-    kept = take_in(docs, index).filter("kept").select("doc_id", "digest").distinct()
+    kept = take_in(docs, index).filter("kept").select("doc_id", "digest").distinct().hint("merge")
     keyed = docs.withColumn("__digest", text_digest(F.col("text"))).alias("d")
     same = F.col("d.doc_id").eqNullSafe(kept["doc_id"]) & (F.col("d.__digest") == kept["digest"])
     return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "__digest"]).select(

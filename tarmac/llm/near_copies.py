@@ -170,7 +170,7 @@ def _group_links(docs: DataFrame, groups: DataFrame, n: int, percent: int) -> Da
         hashes = WordHashes()
         return in_batches(((i, s.tobytes()) for i, s in _sets(batches, n, hashes)), schema, 100)
 
-    wanted = groups.select("doc_id").distinct()
+    wanted = groups.select("doc_id").distinct().hint("merge")
     grams = (
         docs.select("doc_id", F.col("text").cast("binary").alias("text"))
         .join(wanted, "doc_id", "left_semi")
@@ -219,5 +219,5 @@ def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id; rows without an id stay."""
-    dropped = near_copy_groups(docs).filter("doc_id <> component_id").select("doc_id").distinct()
+    dropped = near_copy_groups(docs).filter("doc_id <> component_id").select("doc_id").distinct().hint("merge")
     return docs.join(dropped, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))

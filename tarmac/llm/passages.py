@@ -104,7 +104,7 @@ def _open_windows(docs: DataFrame, marks: DataFrame, window: int) -> DataFrame:
                 found = np.unique(_signed(sequence_hashes(words, window))[wanted])
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc_id)), pa.array(found)], schema=schema)
 
-    rows = docs.select("doc_id", F.col("text").cast("binary")).join(marks.filter("size(open) > 0").select("doc_id", "open"), "doc_id")
+    rows = docs.select("doc_id", F.col("text").cast("binary")).join(marks.filter("size(open) > 0").select("doc_id", "open").hint("merge"), "doc_id")
     return rows.mapInArrow(find, "doc_id bigint, hash bigint")
 
 
@@ -147,7 +147,7 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFram
     names = docs.columns
     at = names.index("text")
     given = docs.withColumn("text", F.col("text").cast("binary"))
-    rows = given.join(cuts, given["doc_id"] == cuts["__id"], "left").drop("__id")
+    rows = given.join(cuts.hint("merge"), given["doc_id"] == cuts["__id"], "left").drop("__id")
     outgoing = given.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
 
     def cut(batches):

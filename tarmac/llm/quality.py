@@ -174,5 +174,5 @@ def quality_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The documents judged good, all columns as they are."""
-    kept = judged(docs).filter("kept").select("doc_id").distinct()
+    kept = judged(docs).filter("kept").select("doc_id").distinct().hint("merge")
     return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
