@@ -15,7 +15,9 @@ from tarmac.schemas import FLIGHT_FIELDS, FLIGHT_HEADER
 
 # One CSV field preceded by its comma: a double-quoted field with "" as an escaped quote, or
 # anything up to the next comma.  The line is prefixed with a comma, so every field has one.
-CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# The quantifiers are possessive: a field of any length is read without backtracking, and where
+# the quoting is broken the field is the plain text up to the next comma.
+CSV_FIELD = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
 
 # Accepted spellings of typed fields; surrounding spaces are not allowed.
 INT_PATTERN = r"^[+-]?[0-9]+$"
@@ -47,8 +49,9 @@ def csv_fields(prepared: Column) -> Column:
 
 def unquote(token: Column) -> Column:
     """A field without its surrounding double quotes, "" inside standing for one quote."""
-    quoted = token.startswith('"') & token.endswith('"') & (F.length(token) >= 2)
     inner = token.substr(F.lit(2), F.length(token) - 2)
+    whole = F.instr(F.replace(inner, F.lit('""'), F.lit("")), '"') == 0
+    quoted = token.startswith('"') & token.endswith('"') & (F.length(token) >= 2) & whole
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(token)
 
 

@@ -17,6 +17,9 @@ from tarmac.schemas import FLIGHT_COLUMNS, FLIGHT_FIELDS
 # The bare JSON token NaN, which Python writes for a float NaN, after a colon, comma or bracket.
 _NAN_TOKEN = r"([:,\[]\s*)NaN(?=\s*[,}\]])"
 
+# What stands for such a token in the parsed payload: a number, and none that a flight has.
+_NAN_NUMBER = "7.7e-300"
+
 # Appended to the payload inside an array so that trailing content makes it invalid.
 _SENTINEL = "\\u0000"
 
@@ -59,8 +62,11 @@ def with_decoded_message(df: DataFrame, value: str = "value") -> DataFrame:
     ``FL_DATE`` (a date, null unless written as yyyy-MM-dd); all are null when the
     message is not ok.
 
-    Each step is its own projection so that the payload is parsed once per message.
+    Of a repeated key the last value counts, as in most parsers; the session setting for it
+    is switched on here.  Each step is its own projection so that the payload is parsed once
+    per message.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     raw = F.col(value)
     keys = ("ORIGIN", "ARR_DELAY", "DEP_DELAY", "CANCELLED")
     text = F.try_validate_utf8(raw.cast("string"))
@@ -72,7 +78,7 @@ def with_decoded_message(df: DataFrame, value: str = "value") -> DataFrame:
             "_is_object": F.coalesce(text.rlike(r"^\s*\{"), F.lit(False)),
             "_parsed": F.coalesce(
                 F.try_parse_json(wrapped),
-                F.try_parse_json(F.regexp_replace(wrapped, _NAN_TOKEN, "$1null")),
+                F.try_parse_json(F.regexp_replace(wrapped, _NAN_TOKEN, f"$1{_NAN_NUMBER}")),
             ),
         }
     )
@@ -102,7 +108,8 @@ def with_decoded_message(df: DataFrame, value: str = "value") -> DataFrame:
     step5 = step4.withColumn("reason", reason).withColumn("ok", F.col("reason").isNull())
 
     def number(k: str) -> Column:
-        return nan_to_null(F.when(F.col(f"_k_{k}") == "number", F.try_variant_get(f"_v_{k}", "$", "double")))
+        value = F.when(F.col(f"_k_{k}") == "number", F.try_variant_get(f"_v_{k}", "$", "double"))
+        return nan_to_null(F.when(value != float(_NAN_NUMBER), value))
 
     ok = F.col("ok")
     step6 = step5.withColumns(

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 def duplicate_rows(df: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct rows occurring more than once (nulls equal nulls), with ``copies``.
 
-    A plain aggregation on every column: identical rows in one scan task are
-    counted together before the shuffle, so a row repeated many times costs one
-    partial row per task.
+    Few rows repeat, so a 64-bit hash of each row is counted first; only rows whose hash
+    occurs again are then compared on every column.
     """
-    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    keyed = df.select(*columns, F.xxhash64(*columns).alias("_hash"))
+    again = keyed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_hash")
+    return keyed.join(again, "_hash", "left_semi").groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def row_audit(flights: DataFrame, clean_condition, batch: DataFrame, messages: DataFrame,

@@ -4,8 +4,7 @@
   accuracy of A the rank error is at most 1/A of the group's rows (0.1% here, against
   a 1% allowance), and the sketch per group stays small.
 * Distinct counts use HyperLogLog++ (``approx_count_distinct``); at a relative
-  standard deviation of 1%, the 5% bound holds with a wide margin, and small sets
-  are counted exactly by its sparse representation.
+  standard deviation of 1%, the 5% bound holds with a wide margin.
 * Heavy hitters use the mergeable Misra-Gries summary: at most ``capacity``
   counters whatever the number of keys; every estimate is low by at most
   N / (capacity + 1).

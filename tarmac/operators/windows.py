@@ -99,13 +99,9 @@ def running_total(df: DataFrame, order_col: str, value_col: str, total_col: str,
     )
 
 
-def window_update_progress(distinct: DataFrame, means: DataFrame) -> DataFrame:
+def window_update_progress(distinct: DataFrame) -> DataFrame:
     """Airports updated per window (0 for a window without a valid message) and the running total."""
-    windows = distinct.select("window_id").distinct()
-    updated = means.groupBy("window_id").agg(F.count(F.lit(1)).alias("updated"))
-    per_window = windows.join(updated, "window_id", "left").select(
-        "window_id", F.coalesce("updated", F.lit(0)).cast("bigint").alias("updated")
-    )
+    per_window = window_quality(distinct).select("window_id", F.col("airports").alias("updated"))
     return running_total(per_window, "window_id", "updated", "total").select("window_id", "updated", "total")
 
 

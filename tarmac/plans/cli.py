@@ -28,7 +28,10 @@ def batch_report(spark: SparkSession, query_type: str = "top_delays", code: str
     """The titled result frames of one report type over the stored batch view."""
     # Registers the table over its stored files when this session's catalog does not know it.
     views.ensure_table(spark, table, BATCH_VIEW_SCHEMA)
-    view = spark.table(table)
+    return report_frames(spark.table(table), query_type, code, limit)
+
+
+def report_frames(view: DataFrame, query_type: str = "top_delays", code: str = "JFK", limit: int = 20) -> list[tuple[str, DataFrame]]:
     if query_type == "top_delays":
         return [("top_delays", ranking.delay_report(view, limit, worst_first=True))]
     if query_type == "low_delays":
@@ -56,8 +59,8 @@ def summary_lines(view: DataFrame) -> DataFrame:
 
 def batch_query_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the batch view of the flight history, then answer the default report (top_delays, k = 20)."""
-    views.save_batch_view(batch_plans.airport_delay_stats(spark, tables_dir))
-    return batch_report(spark)[0][1]
+    stored = views.save_batch_view(batch_plans.airport_delay_stats(spark, tables_dir))
+    return report_frames(stored)[0][1]
 
 
 def main(argv: list[str] | None = None) -> int:

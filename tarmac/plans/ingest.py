@@ -14,14 +14,14 @@ from __future__ import annotations
 import logging
 import sys
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.csvline import CSV_FIELD, DATE_PATTERN, DECIMAL_PATTERN, INT_PATTERN
 from tarmac.functions.messages import encode_flight
 from tarmac.operators import cleaning, delays, flightfiles, numbering
 from tarmac.plans import speed as speed_plans
 from tarmac.schemas import (
+    BATCH_VIEW_SCHEMA,
     BATCH_VIEW_TABLE,
     FLIGHT_FIELDS,
     FLIGHT_HEADER,
@@ -29,7 +29,7 @@ from tarmac.schemas import (
     SPEED_VIEW_TABLE,
 )
 from tarmac.session import cluster_session
-from tarmac.sources import landing, tables, topic, views
+from tarmac.sources import files, landing, tables, topic, views
 from tarmac.sources.workdir import job_folder
 
 log = logging.getLogger(__name__)
@@ -46,49 +46,57 @@ def parse_landed(spark: SparkSession, raw_zone: str, parsed_dir: str) -> None:
     Readers select a status by partition pruning; filtering on the computed status before
     the write would make Catalyst inline the whole parse into the filter.
     """
-    classified = flightfiles.classified_lines(landing.landed_lines(spark, raw_zone))
-    (
-        classified.drop("blank", "header", "well_formed", "load_ts")
-        .write.mode("overwrite")
-        .partitionBy("status")
-        .parquet(parsed_dir)
-    )
+    _classified(landing.landed_lines(spark, raw_zone)).write.mode("overwrite").partitionBy("status").parquet(parsed_dir)
+
+
+def _classified(lines: DataFrame) -> DataFrame:
+    return flightfiles.classified_lines(lines).drop("blank", "header", "well_formed", "load_ts")
+
+
+def _parsed(spark: SparkSession, parsed_dir: str) -> DataFrame:
+    # Without any line there is no file to take the schema from.
+    schema = _classified(spark.createDataFrame([], landing.LANDED_SCHEMA)).schema
+    return spark.read.schema(schema).parquet(parsed_dir)
 
 
 def parsed_records(spark: SparkSession, parsed_dir: str) -> DataFrame:
-    return flightfiles.flight_records(spark.read.parquet(parsed_dir))
+    return flightfiles.flight_records(_parsed(spark, parsed_dir))
 
 
 def parsed_rejects(spark: SparkSession, parsed_dir: str) -> DataFrame:
-    return flightfiles.rejected_lines(spark.read.parquet(parsed_dir))
+    return flightfiles.rejected_lines(_parsed(spark, parsed_dir))
 
 
-def run_batch_job(spark: SparkSession, lines: DataFrame, work_dir: str, table: str = BATCH_VIEW_TABLE) -> dict:
-    """Land, parse, aggregate and replace the stored batch view; returns the run's counts.
+def run_batch_job(
+    spark: SparkSession, lines: DataFrame, work_dir: str, table: str = BATCH_VIEW_TABLE
+) -> tuple[DataFrame, dict]:
+    """Land, parse, aggregate and replace the stored batch view; returns the stored rows and the run's counts.
 
-    Raises when the stored table does not hold exactly the computed rows.
+    Deliveries without a valid line give an empty view and counts of 0.  On any error, a
+    stored row count that is not one per origin included, the table stays as it was.
     """
     raw_zone, parsed_dir = f"{work_dir}/raw", f"{work_dir}/parsed"
     landing.land_files(spark, lines, raw_zone)
     parse_landed(spark, raw_zone, parsed_dir)
     records = parsed_records(spark, parsed_dir)
-    loaded = Observation("loaded")
-    records = records.observe(
-        loaded,
+    return store_batch_view(records, table)
+
+
+def store_batch_view(records: DataFrame, table: str = BATCH_VIEW_TABLE) -> tuple[DataFrame, dict]:
+    """Aggregate flight records per airport and make the result the stored batch view."""
+    clean = cleaning.clean_condition()
+    counts = records.agg(
         F.count(F.lit(1)).alias("loaded_rows"),
-        F.count_if(cleaning.clean_condition()).alias("clean_rows"),
-    )
-    written = Observation("written")
-    view = delays.airport_delay_stats(cleaning.clean_flights(records)).observe(
-        written, F.count(F.lit(1)).alias("airports")
-    )
-    views.save_batch_view(view, table)
-    stored = spark.table(table).count()
-    counts = {**loaded.get, **written.get, "stored_airports": stored}
-    if stored != counts["airports"]:
-        raise RuntimeError(f"{table} holds {stored} rows, expected {counts['airports']}")
+        F.count_if(clean).alias("clean_rows"),
+        F.count_distinct(F.when(clean, F.col("ORIGIN"))).alias("airports"),
+    ).first().asDict()
+    view, path = views.write_version(delays.airport_delay_stats(cleaning.clean_flights(records)), table, BATCH_VIEW_SCHEMA)
+    counts["stored_airports"] = view.count()
+    if counts["stored_airports"] != counts["airports"]:
+        raise RuntimeError(f"{path} holds {counts['stored_airports']} rows, expected {counts['airports']}")
+    views.point_table_at(records.sparkSession, table, BATCH_VIEW_SCHEMA, path)
     log.info("batch view: %(loaded_rows)d rows loaded, %(clean_rows)d clean, %(airports)d airports", counts)
-    return counts
+    return view, counts
 
 
 # ---------------------------------------------------------------------------
@@ -120,10 +128,29 @@ def malformed_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed_rejects(spark, _landed_and_parsed(spark, tables_dir))
 
 
+def late_filed_lines(spark: SparkSession, tables_dir: str, year: int = 2026) -> DataFrame:
+    """Data lines whose flight date lies before the month their file is named for, with counts per file."""
+    month = F.regexp_extract("file_name", r"^[^_]*_[^_]*_(0[1-9]|1[0-2])(?:_|$)", 1)
+    rows = read_flight_files(spark, tables_dir).withColumn("file_month", F.try_to_date(F.concat_ws("-", F.lit(year), month, F.lit("01"))))
+    late = F.col("FL_DATE") < F.col("file_month")
+    files_seen = rows.groupBy("file_name").agg(F.count_if(late).alias("file_late"), F.count(F.lit(1)).alias("file_lines"))
+    return rows.where(late).join(files_seen, "file_name").select(
+        "file_name", "line_no", "file_month", "FL_DATE", "OP_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "DEST",
+        F.date_diff("file_month", "FL_DATE").alias("days_before"), "file_late", "file_lines",
+    )
+
+
 def build_batch_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the batch job over the delivered files and return the stored batch view."""
-    run_batch_job(spark, tables.flight_lines(spark, tables_dir), job_folder(spark, "batch_job"))
-    return spark.table(BATCH_VIEW_TABLE)
+    return run_batch_job(spark, tables.flight_lines(spark, tables_dir), job_folder(spark, "batch_job"))[0]
+
+
+def batch_job_from_csv(spark: SparkSession, path: str, table: str = BATCH_VIEW_TABLE) -> DataFrame:
+    """Run the batch job over header CSV files (a folder, path or glob) and return the stored batch view.
+
+    Columns are found by their names in each file's header; others may come and go.
+    """
+    return store_batch_view(files.read_batch_columns(spark, path), table)[0]
 
 
 def publish_flight_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,20 +170,23 @@ def export_speed_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def describe_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catalog check: the columns and types of the two stored views, provisioned when absent."""
-    views.provision_views(spark)
+    """Catalog check: build and store both views, then list their columns and types."""
+    build_batch_view(spark, tables_dir)
+    views.save_speed_view(speed_plans.speed_view_snapshot(spark, tables_dir))
     return views.describe_tables(spark, [BATCH_VIEW_TABLE, SPEED_VIEW_TABLE])
 
 
 def main(argv: list[str] | None = None) -> int:
-    """Command line: ``python -m tarmac.plans.ingest <flight_lines table or folder> [work folder]``."""
+    """Command line: ``python -m tarmac.plans.ingest <CSV files, or a .parquet table of lines> [work folder]``."""
     argv = sys.argv[1:] if argv is None else argv
     logging.basicConfig(level=logging.INFO)
     spark = cluster_session("tarmac-batch-job")
     try:
-        lines = spark.read.parquet(argv[0])
-        work = argv[1] if len(argv) > 1 else job_folder(spark, "batch_job")
-        run_batch_job(spark, lines, work)
+        if argv[0].rstrip("/").endswith(".parquet"):
+            work = argv[1] if len(argv) > 1 else job_folder(spark, "batch_job")
+            run_batch_job(spark, spark.read.parquet(argv[0]), work)
+        else:
+            batch_job_from_csv(spark, argv[0])
         return 0
     except Exception:
         log.exception("batch job failed")
@@ -182,15 +212,22 @@ GROUP BY c.file_name, c.load_ts, c.copies
 """
 
 
+# Stated apart from the parser's patterns, so that a fault in those shows.
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+_INT = "[+-]?[0-9]+"
+_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+
 def _duck_typed(i: int, name: str, dtype) -> tuple[str, str]:
     t = f"t{i}"
     kind = dtype.typeName()
     if kind == "integer":
-        return f"TRY_CAST({t} AS INTEGER)", f"regexp_full_match({t}, '{INT_PATTERN[1:-1]}') AND TRY_CAST({t} AS INTEGER) IS NOT NULL"
+        return f"TRY_CAST({t} AS INTEGER)", f"regexp_full_match({t}, '{_INT}') AND TRY_CAST({t} AS INTEGER) IS NOT NULL"
     if kind == "double":
-        return f"TRY_CAST({t} AS DOUBLE)", f"regexp_full_match({t}, '{DECIMAL_PATTERN[1:-1]}') AND TRY_CAST({t} AS DOUBLE) IS NOT NULL"
+        return f"TRY_CAST({t} AS DOUBLE)", f"regexp_full_match({t}, '{_DECIMAL}') AND TRY_CAST({t} AS DOUBLE) IS NOT NULL"
     if kind == "date":
-        return f"TRY_CAST({t} AS DATE)", f"regexp_full_match({t}, '{DATE_PATTERN[1:-1]}') AND TRY_CAST({t} AS DATE) IS NOT NULL"
+        return f"TRY_CAST({t} AS DATE)", f"regexp_full_match({t}, '{_DATE}') AND TRY_CAST({t} AS DATE) IS NOT NULL"
     return t, "TRUE"
 
 
@@ -214,7 +251,7 @@ prepared AS (
   FROM landed),
 tokens AS (
   SELECT *, trim(prep) = '' AS blank, prep = '{FLIGHT_HEADER}' AS header,
-         regexp_extract_all(',' || prep, '{CSV_FIELD}', 1) AS tok
+         regexp_extract_all(',' || prep, '{_FIELD}', 1) AS tok
   FROM prepared),
 texts AS (SELECT *, len(tok) AS field_count, {_TOKENS} FROM tokens),
 checked AS (SELECT *, field_count = {len(FLIGHT_FIELDS)} AND ({_CHECKS}) AS well_formed FROM texts)
@@ -232,6 +269,16 @@ SELECT file_name, line_no,
 FROM checked WHERE NOT blank AND NOT header AND NOT well_formed
 """
 
+LATE_FILED_LINES_SQL = f"""WITH {_LANDED}, {_PARSED},
+records AS (SELECT file_name, line_no, {_VALUES} FROM checked WHERE NOT blank AND NOT header AND well_formed),
+dated AS (SELECT *, try_cast('2026-' || split_part(file_name, '_', 3) || '-01' AS DATE) AS file_month FROM records),
+counted AS (SELECT *, count(*) FILTER (WHERE FL_DATE < file_month) OVER (PARTITION BY file_name) AS file_late,
+                   count(*) OVER (PARTITION BY file_name) AS file_lines FROM dated)
+SELECT file_name, line_no, file_month, FL_DATE, OP_CARRIER, OP_CARRIER_FL_NUM, ORIGIN, DEST,
+       CAST(date_diff('day', FL_DATE, file_month) AS INTEGER) AS days_before, file_late, file_lines
+FROM counted WHERE FL_DATE < file_month
+"""
+
 BUILD_BATCH_VIEW_SQL = f"""WITH {_LANDED}, {_PARSED},
 records AS (SELECT file_name, line_no, {_VALUES} FROM checked WHERE NOT blank AND NOT header AND well_formed),
 clean AS (SELECT * FROM records

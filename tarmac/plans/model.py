@@ -45,10 +45,9 @@ def schedule_features(clean: DataFrame, threshold: float = DELAY_THRESHOLD) -> D
 
 
 def classifier_pipeline() -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="frequencyDesc")
-        for c in CATEGORICAL
-    ]
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep", stringOrderType="frequencyDesc"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORICAL] + HOURS,
         outputCols=[f"{c}_vec" for c in CATEGORICAL + HOURS],
@@ -59,7 +58,7 @@ def classifier_pipeline() -> Pipeline:
     scaler = StandardScaler(inputCol="numeric_raw", outputCol="numeric", withMean=True, withStd=True)
     features = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL + HOURS] + ["numeric"], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
-    return Pipeline(stages=[*indexers, encoder, imputer, numeric, scaler, features, model])
+    return Pipeline(stages=[indexer, encoder, imputer, numeric, scaler, features, model])
 
 
 def train_and_test(flights: DataFrame, model_dir: str, scores_dir: str, split_date: str = SPLIT_DATE) -> DataFrame:
@@ -68,14 +67,18 @@ def train_and_test(flights: DataFrame, model_dir: str, scores_dir: str, split_da
     data = schedule_features(cleaning.clean_flights(flights))
     train = data.where(F.col("FL_DATE") < F.lit(split_date).cast("date"))
     test = data.where(F.col("FL_DATE") >= F.lit(split_date).cast("date"))
-    classifier_pipeline().fit(train).write().overwrite().save(model_dir)
+    train = train.persist()  # each stage of the pipeline passes over the training rows
+    try:
+        classifier_pipeline().fit(train).write().overwrite().save(model_dir)
+    finally:
+        train.unpersist()
     # Test flights are scored by the saved model, as a scoring job would load it.
     scored = PipelineModel.load(model_dir).transform(test).select(
         "FL_DATE", "ORIGIN", "DEST", "OP_CARRIER", "label", vector_to_array("probability")[1].alias("score")
     )
     scored.write.mode("overwrite").parquet(scores_dir)
     stored = spark.read.parquet(scores_dir)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", metricName="areaUnderROC")
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", metricName="areaUnderROC", numBins=0)
     area = auc.evaluate(stored)
     counts = train.agg(F.count(F.lit(1)).alias("n_train")).crossJoin(
         stored.agg(F.count(F.lit(1)).alias("n_test"), F.avg("label").alias("test_positive_rate"))

@@ -8,9 +8,11 @@ batch pass, which is also how the serving queries obtain the speed layer.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.operators import layers, messages, windows
 from tarmac.sources import tables
+from tarmac.sources.workdir import job_folder
 
 WINDOW_SIZE = messages.WINDOW_SIZE
 DEFAULT_AIRPORT = "JFK"
@@ -28,7 +30,11 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.bad_messages(tables.flight_messages(spark, tables_dir), WINDOW_SIZE)
+    """Messages that do not decode, appended to a quarantine table and read from it."""
+    path = job_folder(spark, "quarantine")
+    bad = messages.bad_messages(tables.flight_messages(spark, tables_dir), WINDOW_SIZE)
+    bad.write.mode("append").parquet(path)
+    return spark.read.schema(bad.schema).parquet(path)
 
 
 def valid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,12 +63,14 @@ def latest_window_per_airport(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def window_update_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
-    distinct = _distinct(spark, tables_dir)
-    return windows.window_update_progress(distinct, windows.window_means(distinct))
+    return windows.window_update_progress(_distinct(spark, tables_dir))
 
 
 def flush_tail_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    distinct = _distinct(spark, tables_dir)
+    topic = tables.flight_messages(spark, tables_dir)
+    # The last window follows from seq alone; only its messages are then read whole and decoded.
+    last = topic.agg(F.max("seq")).first()[0] or 0
+    distinct = messages.distinct_messages(topic.where(F.col("seq") >= last // WINDOW_SIZE * WINDOW_SIZE), WINDOW_SIZE)
     return windows.tail_window_means(distinct, windows.window_means(distinct), WINDOW_SIZE)
 
 

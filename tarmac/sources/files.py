@@ -9,10 +9,13 @@ parse them with ``tarmac.plans.ingest`` (every line parsed once, in full).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarmac.functions import csvline
 from tarmac.schemas import FLIGHT_SCHEMA
 
 
@@ -51,3 +54,30 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return rows.join(offsets, ["_path", "_block"]).select(
         "file_name", "load_ts", line_no.cast(T.LongType()).alias("line_no"), "line"
     )
+
+
+BATCH_COLUMNS = ("ORIGIN", "CANCELLED", "ARR_DELAY", "DEP_DELAY", "DISTANCE", "AIR_TIME")
+
+
+def read_batch_columns(spark: SparkSession, path: str) -> DataFrame:
+    """The columns the batch view needs, from header CSV files with any columns in any order.
+
+    Each file's header is the line at its start; one row per file is kept of it, and the
+    lines are matched to it by file.  A line with another number of fields than its header,
+    or with text where a number belongs, is dropped.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"), csvline.prepared_line("value").alias("line"),
+    )
+    # The first line of a file is the one with the smallest id in the split that starts at 0.
+    headers = lines.where("block = 0").groupBy("file").agg(F.min_by("line", "id").alias("header"), F.min("id").alias("first"))
+    names = F.transform(csvline.raw_fields(F.col("header")), csvline.unquote)
+    places = headers.select("file", "first", F.size(names).alias("width"), *(F.array_position(names, c).alias(f"at_{c}") for c in BATCH_COLUMNS))
+    rows = lines.join(places, "file").where(F.col("id") != F.col("first")).withColumn("fields", csvline.raw_fields(F.col("line")))
+    rows = rows.where((F.trim("line") != "") & (F.size("fields") == F.col("width")))
+    text = {c: csvline.unquote(F.get("fields", F.col(f"at_{c}").cast("int") - 1)) for c in BATCH_COLUMNS}
+    rows = rows.select(*(F.when(t != "", t).alias(c) for c, t in text.items()))
+    numbers = {c: F.when(F.col(c).rlike(csvline.DECIMAL_PATTERN), F.col(c).try_cast("double")) for c in BATCH_COLUMNS[1:]}
+    sound = [F.col(c).isNull() | n.isNotNull() for c, n in numbers.items()]
+    return rows.where(reduce(Column.__and__, sound)).select("ORIGIN", *(n.alias(c) for c, n in numbers.items()))

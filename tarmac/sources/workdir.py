@@ -1,13 +1,13 @@
 """Where jobs keep the state and tables they write.
 
 Jobs write to the shared folder the cluster names in ``spark.checkpoint.dir``; it
-must be visible to every executor (HDFS, S3, a shared mount).  When the session
-does not set it, the session's warehouse folder is used instead, which is also a
-shared location on a cluster.
+must be visible to every executor (HDFS, S3, a shared mount).  Only a local session may
+leave it unset; its warehouse folder is used then.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,6 +18,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master) is None:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return root.rstrip("/")
 

@@ -88,7 +88,7 @@ def test_count_windows_of_four(spark):
     assert valid == [0, 1, 2, 4, 8]
     means = {(r.window_id, r.origin): (r.recent_delay, r.recent_dep_delay) for r in windows.window_means(distinct).collect()}
     assert means == {(0, "AAA"): (15.0, 5.0), (0, "BBB"): (-8.0, 0.0), (1, "AAA"): (40.0, 30.0), (2, "EEE"): (0.0, 0.0)}
-    progress = windows.window_update_progress(distinct, windows.window_means(distinct)).orderBy("window_id").collect()
+    progress = windows.window_update_progress(distinct).orderBy("window_id").collect()
     assert [(r.updated, r.total) for r in progress] == [(2, 2), (1, 3), (1, 4)]
     tail = windows.tail_window_means(distinct, windows.window_means(distinct), 4).collect()
     assert [(r.window_id, r.origin) for r in tail] == [(2, "EEE")]

@@ -19,6 +19,7 @@ SQL_CASES = [
     (ingest.read_flight_files, ingest.READ_FLIGHT_FILES_SQL),
     (ingest.malformed_flight_lines, ingest.MALFORMED_FLIGHT_LINES_SQL),
     (ingest.build_batch_view, ingest.BUILD_BATCH_VIEW_SQL),
+    (ingest.late_filed_lines, ingest.LATE_FILED_LINES_SQL),
     (ingest.export_speed_view, speed.SPEED_VIEW_SQL),
     (ingest.describe_views, ingest.DESCRIBE_VIEWS_SQL),
     (cli.batch_query_entry, batch.TOP_DELAYS_SQL),
@@ -74,8 +75,8 @@ def test_landing_is_idempotent_and_order_free(spark, scratch_dir):
 def test_batch_job_replaces_the_stored_table(spark, scratch_dir):
     tables_dir = data_dir("sf0.001")
     lines = tables.flight_lines(spark, tables_dir)
-    first = ingest.run_batch_job(spark, lines, os.path.join(scratch_dir, "run1"))
-    second = ingest.run_batch_job(spark, lines, os.path.join(scratch_dir, "run2"))
+    first = ingest.run_batch_job(spark, lines, os.path.join(scratch_dir, "run1"))[1]
+    second = ingest.run_batch_job(spark, lines, os.path.join(scratch_dir, "run2"))[1]
     assert first == second
     assert spark.table(BATCH_VIEW_TABLE).count() == first["airports"]
     assert first["clean_rows"] == spark.table(BATCH_VIEW_TABLE).agg(F.sum("total_flights")).first()[0]
@@ -114,7 +115,7 @@ def test_files_read_as_lines_then_parsed(spark, scratch_dir):
     lines = read_lines(spark, folder)
     got = [(r.file_name, r.line_no) for r in lines.orderBy("line_no").collect()]
     assert got == [("ontime_0000_02_0001.csv", i) for i in range(1, 6)]
-    counts = ingest.run_batch_job(spark, lines, os.path.join(scratch_dir, "job"), table="batch_views.files_check")
+    counts = ingest.run_batch_job(spark, lines, os.path.join(scratch_dir, "job"), table="batch_views.files_check")[1]
     assert (counts["loaded_rows"], counts["clean_rows"], counts["airports"]) == (2, 2, 2)
     # Spark's reader drops the malformed line only when its columns are parsed: a full read
     # gives 2 rows while a bare count() gives 3, which is why the batch job parses lines itself.
