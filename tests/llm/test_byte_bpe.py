@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import tiktoken
 
 from tarmac.llm import byte_bpe
@@ -24,6 +25,19 @@ def test_ids_equal_the_public_library_and_decode_to_the_text(spark):
         assert bytes(r["decoded"]) == text.encode()
 
 
+def test_pretokens_merged_together_or_alone_give_the_same_ids():
+    encoder = byte_bpe.Encoder(byte_bpe.read_ranks(byte_bpe.multilingual_rank_file()))
+    rng = random.Random(6)
+    pieces = ["".join(rng.choice("aenostéß") for _ in range(rng.randrange(1, 30))).encode() for _ in range(3_000)]
+    together = encoder.merge_many([*pieces, b"a" * 64])
+    assert together == [np.array(encoder.merge(p), "<u4").tobytes() for p in [*pieces, b"a" * 64]]
+
+
+def test_a_pretoken_that_is_a_token_is_taken_whole():
+    ranks = {bytes([b]): b for b in range(256)} | {b"abc": 256}  # "abc" cannot be reached by merging pairs
+    assert byte_bpe.Encoder(ranks).encode(["abc", ""]) == [np.array([256], "<u4").tobytes(), b""]
+
+
 def test_empty_table(spark):
     ranks = byte_bpe.read_ranks(byte_bpe.multilingual_rank_file())
     assert byte_bpe.decoded(byte_bpe.encoded(corpus(spark, {}), ranks), ranks).count() == 0
