@@ -4,9 +4,8 @@ A window is WINDOW consecutive words of one document.  Every word covered by a w
 that also occurs in a document with a smaller id is removed; windows are judged on the
 documents as given, not on what is left of them.
 
-Suffix automata of reference shards would find the same spans, but here every document
-is reference as well as query: each automaton would have to meet the whole corpus, and
-the work would grow with its square.  Instead, equal windows meet by hash:
+Every document is reference as well as query.  So that not every shard of the references
+has to meet the whole corpus, texts are sent to the shards they can match in:
 
 * Each window is represented by its smallest hash among the word runs in it (its
   anchor).  Neighbouring windows mostly share an anchor, so a document has few of them,
@@ -14,8 +13,14 @@ the work would grow with its square.  Instead, equal windows meet by hash:
 * An anchor found in one document only settles its windows: they stay.  When all
   documents have the same text around an anchor, the smallest id keeps it and the others
   lose it.  This settles exact copies and the inner part of shared passages.
-* What is left, mostly windows at the edges of shared passages, is compared window by
-  window.
+* Of the other anchors, each different piece of text around one is a reference, held by
+  the smallest id that has it.  Pieces are dealt to shards by anchor, and each shard builds
+  a suffix automaton of its pieces.  Matching statistics of a piece against the automaton
+  name, for every window, the smallest id that holds it; that goes back to all documents
+  with this piece.
+* An anchor within more than CROWD different pieces (a phrase shorter than a window that
+  very many documents use) would outgrow a shard.  Its windows are compared one by one, by
+  hash, which spreads them over all tasks.
 
 Words are runs of bytes other than blank, tab, line feed, vertical tab, form feed and
 carriage return.  Null texts stay null; rows without an id are neither searched nor cut.
@@ -30,12 +35,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.automaton import SuffixAutomaton
 from tarmac.llm.common import (
     STEP, STEP_INVERSE, WordHashes, documents, in_batches, mixed, powers, sequence_hashes, stored,
 )
 
 WINDOW = 50
 ANCHOR = 16
+SHARD_PIECES = 1_000  # pieces of text in one automaton, on average
+CROWD = 1_000
 SPACED_WORD = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 
 
@@ -53,17 +61,17 @@ def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
     return np.minimum(low[: len(low) - rest], low[rest:]) if rest else low
 
 
-def anchored_runs(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each run of neighbouring windows with one anchor: the anchor, and a hash of all words of the run."""
+def anchored_runs(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each run of neighbouring windows with one anchor: the anchor, a hash of all words of the run, its first window."""
     anchors = window_anchors(words, window)
     if not len(anchors):
-        return anchors, anchors
+        return anchors, anchors, np.empty(0, np.int64)
     first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
     end = np.append(first[1:], len(anchors)) + window - 1
     sums = np.zeros(len(words) + 1, np.uint64)
     np.cumsum(words * powers(STEP, len(words)), out=sums[1:])
     content = (sums[end] - sums[first]) * powers(STEP_INVERSE, len(words))[first]
-    return anchors[first], mixed(content + mixed((end - first).astype(np.uint64)))
+    return anchors[first], mixed(content + mixed((end - first).astype(np.uint64))), first
 
 
 def _signed(values: np.ndarray) -> np.ndarray:
@@ -81,7 +89,7 @@ def _runs(docs: DataFrame, window: int) -> DataFrame:
                 for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                     words = (text.as_py() or b"").split()
                     if len(words) >= window:
-                        anchors, contents = anchored_runs(hashes.of(words), window)
+                        anchors, contents, _ = anchored_runs(hashes.of(words), window)
                         yield doc_id, _signed(anchors), _signed(contents)
 
         return in_batches(rows(), schema)
@@ -91,37 +99,71 @@ def _runs(docs: DataFrame, window: int) -> DataFrame:
     return found.select("doc_id", F.inline(F.arrays_zip("anchors", "contents")).alias("anchor", "content"))
 
 
-def _open_windows(docs: DataFrame, marks: DataFrame, window: int) -> DataFrame:
-    """(doc_id, hash) of the windows whose anchors have different surroundings in different documents."""
+def _first_holders(docs: DataFrame, pieces: DataFrame, window: int) -> DataFrame:
+    """(content, holders): for each window of a piece, the smallest id that has this window.
+
+    ``pieces`` has anchor, content, and the first and last id with that piece of text.
+    Pieces all of whose windows are new to every document that has them are left out.
+    """
+    shards = pieces.count() // SHARD_PIECES + 1
+    wanted = pieces.groupBy(F.col("first").alias("doc_id")).agg(F.collect_list(F.struct("content", "last")).alias("pieces"))
+    schema = pa.schema([
+        ("shard", pa.int64()), ("content", pa.int64()), ("first", pa.int64()), ("last", pa.int64()), ("words", pa.list_(pa.int64())),
+    ])
+
+    def cut_out(batches):
+        hashes = WordHashes()
+
+        def rows():
+            for batch in batches:
+                for doc_id, text, held in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                    words = hashes.of((text.as_py() or b"").split())
+                    last = {piece["content"]: piece["last"] for piece in held}
+                    anchors, contents, starts = anchored_runs(words, window)
+                    ends = np.append(starts[1:], len(words) - window + 1) + window - 1
+                    for anchor, content, start, end in zip(anchors.tolist(), _signed(contents).tolist(), starts, ends):
+                        if content in last:
+                            yield anchor % shards, content, doc_id, last.pop(content), _signed(words[start:end])
+
+        return in_batches(rows(), schema)
+
+    texts = docs.select("doc_id", F.col("text").cast("binary")).join(wanted.hint("merge"), "doc_id")
+    references = texts.mapInArrow(cut_out, "shard bigint, content bigint, first bigint, last bigint, words array<bigint>")
+    out = pa.schema([("content", pa.int64()), ("holders", pa.list_(pa.int64()))])
+
+    def match(shard: pa.Table) -> pa.Table:
+        contents, firsts, lasts, words = (shard.column(c).to_pylist() for c in ("content", "first", "last", "words"))
+        automaton = SuffixAutomaton(zip(firsts, words))
+        found = [(c, automaton.window_owners(w, window), last) for c, w, last in zip(contents, words, lasts)]
+        found = [(c, holders) for c, holders, last in found if min(holders) < last]
+        return pa.table([[c for c, _ in found], [h for _, h in found]], schema=out)
+
+    return references.groupBy("shard").applyInArrow(match, "content bigint, holders array<bigint>")
+
+
+def _crowded_windows(docs: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
+    """(doc_id, hash) of the windows with the (doc_id, anchor) given."""
     schema = pa.schema([("doc_id", pa.int64()), ("hash", pa.int64())])
 
     def find(batches):
         hashes = WordHashes()
         for batch in batches:
-            for doc_id, text, anchors in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            for doc_id, text, crowded in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 words = hashes.of((text.as_py() or b"").split())
-                wanted = np.isin(_signed(window_anchors(words, window)), anchors.values.to_numpy())
+                wanted = np.isin(_signed(window_anchors(words, window)), crowded.values.to_numpy())
                 found = np.unique(_signed(sequence_hashes(words, window))[wanted])
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc_id)), pa.array(found)], schema=schema)
 
-    rows = docs.select("doc_id", F.col("text").cast("binary")).join(marks.filter("size(open) > 0").select("doc_id", "open").hint("merge"), "doc_id")
+    marks = anchors.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    rows = docs.select("doc_id", F.col("text").cast("binary")).join(marks.hint("merge"), "doc_id")
     return rows.mapInArrow(find, "doc_id bigint, hash bigint")
 
 
-def covered_words(words: np.ndarray, anchors: np.ndarray, windows: np.ndarray, window: int) -> np.ndarray:
-    """Which words lie in a window with one of the anchors or window hashes."""
-    hit = np.isin(_signed(window_anchors(words, window)), anchors) | np.isin(_signed(sequence_hashes(words, window)), windows)
-    change = np.zeros(len(words) + 1, np.int64)
-    starts = np.flatnonzero(hit)
-    change[starts] += 1
-    change[starts + window] -= 1
-    return np.cumsum(change[:-1]) > 0
-
-
-def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents with repeated passages cut from ``text``, plus n_words (before) and n_removed.
+def repeated_parts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """What each document repeats from an earlier one, at most one row per doc_id.
 
-    The white space after a removed word goes with it; texts without repeats come out unchanged.
+    closed: anchors all of whose windows are repeated; pieces: (content, holders) of pieces
+    with some repeated windows; windows: hashes of single repeated windows.
     """
     runs = stored(_runs(docs, window), "passages_runs")
     shared = runs.groupBy("anchor").agg(
@@ -129,38 +171,69 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFram
     )
     # Written first, so that both sides of the join are shuffled and an anchor of very many documents can be split.
     shared = stored(shared.filter("first < last").drop("last"), "passages_shared")
-    marks = (
-        runs.select("doc_id", "anchor").join(shared, "anchor").filter("open OR first < doc_id")
-        .groupBy("doc_id").agg(
-            F.collect_set(F.when(~F.col("open"), F.col("anchor"))).alias("closed"),
-            F.collect_set(F.when(F.col("open"), F.col("anchor"))).alias("open"),
-        )
-    )
+    marks = runs.join(shared, "anchor").filter("open OR first < doc_id").select("doc_id", "anchor", "content", "open")
     marks = stored(marks, "passages_marks")
-    windows = stored(_open_windows(docs, marks, window), "passages_windows")
+    closed, opened = marks.filter("NOT open"), marks.filter("open")
+
+    pieces = opened.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    pieces = stored(pieces, "passages_pieces")
+    crowded = stored(pieces.groupBy("anchor").count().filter(F.col("count") > CROWD).select("anchor"), "passages_crowded")
+    holders = stored(_first_holders(docs, pieces.join(crowded, "anchor", "left_anti"), window), "passages_holders")
+    windows = stored(_crowded_windows(docs, opened.join(crowded, "anchor", "left_semi"), window), "passages_windows")
     repeated = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     repeated = stored(repeated.filter("first < last").drop("last"), "passages_repeated")
-    later = windows.join(repeated, "hash").filter("first < doc_id").groupBy("doc_id").agg(F.collect_list("hash").alias("windows"))
-    cuts = marks.select("doc_id", "closed").join(later, "doc_id", "left").filter("size(closed) > 0 OR windows IS NOT NULL")
-    cuts = cuts.select(F.col("doc_id").alias("__id"), F.struct("closed", "windows").alias("__cuts"))
 
+    in_pieces = opened.join(holders.hint("merge"), "content").filter(F.array_min("holders") < F.col("doc_id"))
+    in_windows = windows.join(repeated, "hash").filter("first < doc_id").select("doc_id", "hash")
+    parts = (
+        closed.select("doc_id", "anchor")
+        .unionByName(in_pieces.select("doc_id", F.struct("content", "holders").alias("piece")), allowMissingColumns=True)
+        .unionByName(in_windows, allowMissingColumns=True)
+    )
+    return parts.groupBy("doc_id").agg(
+        F.collect_set("anchor").alias("closed"), F.collect_list("piece").alias("pieces"), F.collect_list("hash").alias("windows")
+    )
+
+
+def covered_words(doc_id: int, words: np.ndarray, parts: dict, window: int) -> np.ndarray:
+    """Which words lie in a window that the parts name as repeated."""
+    hit = np.isin(_signed(window_anchors(words, window)), parts["closed"])
+    hit |= np.isin(_signed(sequence_hashes(words, window)), parts["windows"])
+    if parts["pieces"]:
+        holders = {piece["content"]: piece["holders"] for piece in parts["pieces"]}
+        _, contents, starts = anchored_runs(words, window)
+        for content, start in zip(_signed(contents).tolist(), starts.tolist()):
+            if content in holders:
+                hit[start : start + len(holders[content])] |= np.array(holders[content]) < doc_id
+    change = np.zeros(len(words) + 1, np.int64)
+    starts = np.flatnonzero(hit)
+    change[starts] += 1
+    change[starts + window] -= 1
+    return np.cumsum(change[:-1]) > 0
+
+
+def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The documents with repeated passages cut from ``text``, plus n_words (before) and n_removed.
+
+    The white space after a removed word goes with it; texts without repeats come out unchanged.
+    """
+    parts = repeated_parts(docs, window).select(F.col("doc_id").alias("__id"), F.struct("closed", "pieces", "windows").alias("__parts"))
     names = docs.columns
-    at = names.index("text")
+    at, key = names.index("text"), names.index("doc_id")
     given = docs.withColumn("text", F.col("text").cast("binary"))
-    rows = given.join(cuts.hint("merge"), given["doc_id"] == cuts["__id"], "left").drop("__id")
+    rows = given.join(parts.hint("merge"), given["doc_id"] == parts["__id"], "left").drop("__id")
     outgoing = given.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
 
     def cut(batches):
         hashes = WordHashes()
         for batch in batches:
             texts, totals, gone = [], [], []
-            for value, found in zip(batch.column(at), batch.column(len(names))):
+            for doc_id, value, found in zip(batch.column(key), batch.column(at), batch.column(len(names))):
                 text = value.as_py()
                 n, removed = len((text or b"").split()), 0
                 if found.is_valid and n >= window:
                     words = SPACED_WORD.findall(text)
-                    lists = [np.array(found[k].as_py() or [], np.int64) for k in ("closed", "windows")]
-                    covered = covered_words(hashes.of([w.split()[0] for w in words]), *lists, window)
+                    covered = covered_words(doc_id.as_py(), hashes.of([w.split()[0] for w in words]), found.as_py(), window)
                     removed = int(covered.sum())
                     if removed:
                         text = b"".join(w for w, c in zip(words, covered.tolist()) if not c)

@@ -46,6 +46,14 @@ def test_cuts_equal_a_plain_search(spark, scratch_dir):
     assert {r[0]: tuple(r)[1:] for r in got} == brute_force(texts)
 
 
+def test_crowded_anchors_are_compared_by_window(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(passages, "CROWD", 3)
+    monkeypatch.setattr(passages, "SHARD_PIECES", 5)
+    texts = made_up_texts(2)
+    got = passages.passages_of_documents(spark, written(spark, scratch_dir, texts)).collect()
+    assert {r[0]: tuple(r)[1:] for r in got} == brute_force(texts)
+
+
 def test_white_space_and_columns_of_what_stays(spark):
     passage = " ".join(f"p{i}" for i in range(50))
     docs = corpus(spark, {1: f"one\ntwo  {passage}", 2: f"three\n four {passage}\nfive \n", 3: passage, 4: None})
