@@ -29,6 +29,7 @@ carriage return.  Null texts stay null; rows without an id are neither searched
 from __future__ import annotations
 
 import re
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -99,40 +100,57 @@ def _runs(docs: DataFrame, window: int) -> DataFrame:
     return found.select("doc_id", F.inline(F.arrays_zip("anchors", "contents")).alias("anchor", "content"))
 
 
-def _first_holders(docs: DataFrame, pieces: DataFrame, window: int) -> DataFrame:
-    """(content, holders): for each window of a piece, the smallest id that has this window.
+def _wanted_parts(docs: DataFrame, pieces: DataFrame, crowded: DataFrame, shards: int, window: int) -> DataFrame:
+    """The words of pieces and the hashes of crowded windows, taken from the texts in one pass.
 
-    ``pieces`` has anchor, content, and the first and last id with that piece of text.
-    Pieces all of whose windows are new to every document that has them are left out.
+    ``pieces`` has anchor, content, and the first and last id with that piece of text; the
+    first one supplies the words.  ``crowded`` has (doc_id, anchor).  Rows are either
+    (doc_id, hash) or (doc_id, shard, content, last, words).
     """
-    shards = pieces.count() // SHARD_PIECES + 1
-    wanted = pieces.groupBy(F.col("first").alias("doc_id")).agg(F.collect_list(F.struct("content", "last")).alias("pieces"))
+    wanted = (
+        pieces.select(F.col("first").alias("doc_id"), F.struct("content", "last").alias("piece"))
+        .unionByName(crowded.select("doc_id", "anchor"), allowMissingColumns=True)
+        .groupBy("doc_id").agg(F.collect_list("piece").alias("pieces"), F.collect_set("anchor").alias("anchors"))
+    )
     schema = pa.schema([
-        ("shard", pa.int64()), ("content", pa.int64()), ("first", pa.int64()), ("last", pa.int64()), ("words", pa.list_(pa.int64())),
+        ("doc_id", pa.int64()), ("hash", pa.int64()),
+        ("shard", pa.int64()), ("content", pa.int64()), ("last", pa.int64()), ("words", pa.list_(pa.int64())),
     ])
 
-    def cut_out(batches):
+    def find(batches):
         hashes = WordHashes()
 
         def rows():
             for batch in batches:
-                for doc_id, text, held in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                for doc_id, text, held, crowd in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
                     words = hashes.of((text.as_py() or b"").split())
-                    last = {piece["content"]: piece["last"] for piece in held}
-                    anchors, contents, starts = anchored_runs(words, window)
-                    ends = np.append(starts[1:], len(words) - window + 1) + window - 1
-                    for anchor, content, start, end in zip(anchors.tolist(), _signed(contents).tolist(), starts, ends):
-                        if content in last:
-                            yield anchor % shards, content, doc_id, last.pop(content), _signed(words[start:end])
+                    last = {piece["content"]: piece["last"] for piece in held.as_py()}
+                    if last:
+                        anchors, contents, starts = anchored_runs(words, window)
+                        ends = np.append(starts[1:], len(words) - window + 1) + window - 1
+                        for anchor, content, start, end in zip(anchors.tolist(), _signed(contents).tolist(), starts, ends):
+                            if content in last:
+                                yield doc_id, None, anchor % shards, content, last.pop(content), _signed(words[start:end])
+                    if len(crowd):
+                        hit = np.isin(_signed(window_anchors(words, window)), crowd.values.to_numpy())
+                        for value in np.unique(_signed(sequence_hashes(words, window))[hit]).tolist():
+                            yield doc_id, value, None, None, None, None
 
         return in_batches(rows(), schema)
 
     texts = docs.select("doc_id", F.col("text").cast("binary")).join(wanted.hint("merge"), "doc_id")
-    references = texts.mapInArrow(cut_out, "shard bigint, content bigint, first bigint, last bigint, words array<bigint>")
+    return texts.mapInArrow(find, "doc_id bigint, hash bigint, shard bigint, content bigint, last bigint, words array<bigint>")
+
+
+def _first_holders(references: DataFrame, window: int) -> DataFrame:
+    """(content, holders): for each window of a piece, the smallest id that has this window.
+
+    Pieces all of whose windows are new to every document that has them are left out.
+    """
     out = pa.schema([("content", pa.int64()), ("holders", pa.list_(pa.int64()))])
 
     def match(shard: pa.Table) -> pa.Table:
-        contents, firsts, lasts, words = (shard.column(c).to_pylist() for c in ("content", "first", "last", "words"))
+        firsts, contents, lasts, words = (shard.column(c).to_pylist() for c in ("doc_id", "content", "last", "words"))
         automaton = SuffixAutomaton(zip(firsts, words))
         found = [(c, automaton.window_owners(w, window), last) for c, w, last in zip(contents, words, lasts)]
         found = [(c, holders) for c, holders, last in found if min(holders) < last]
@@ -141,24 +159,6 @@ def _first_holders(docs: DataFrame, pieces: DataFrame, window: int) -> DataFrame
     return references.groupBy("shard").applyInArrow(match, "content bigint, holders array<bigint>")
 
 
-def _crowded_windows(docs: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
-    """(doc_id, hash) of the windows with the (doc_id, anchor) given."""
-    schema = pa.schema([("doc_id", pa.int64()), ("hash", pa.int64())])
-
-    def find(batches):
-        hashes = WordHashes()
-        for batch in batches:
-            for doc_id, text, crowded in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                words = hashes.of((text.as_py() or b"").split())
-                wanted = np.isin(_signed(window_anchors(words, window)), crowded.values.to_numpy())
-                found = np.unique(_signed(sequence_hashes(words, window))[wanted])
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc_id)), pa.array(found)], schema=schema)
-
-    marks = anchors.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    rows = docs.select("doc_id", F.col("text").cast("binary")).join(marks.hint("merge"), "doc_id")
-    return rows.mapInArrow(find, "doc_id bigint, hash bigint")
-
-
 def repeated_parts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """What each document repeats from an earlier one, at most one row per doc_id.
 
@@ -178,8 +178,11 @@ def repeated_parts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     pieces = opened.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     pieces = stored(pieces, "passages_pieces")
     crowded = stored(pieces.groupBy("anchor").count().filter(F.col("count") > CROWD).select("anchor"), "passages_crowded")
-    holders = stored(_first_holders(docs, pieces.join(crowded, "anchor", "left_anti"), window), "passages_holders")
-    windows = stored(_crowded_windows(docs, opened.join(crowded, "anchor", "left_semi"), window), "passages_windows")
+    pieces = pieces.join(crowded, "anchor", "left_anti")
+    in_crowds = opened.join(crowded, "anchor", "left_semi")
+    found = stored(_wanted_parts(docs, pieces, in_crowds, pieces.count() // SHARD_PIECES + 1, window), "passages_found")
+    holders = stored(_first_holders(found.filter("shard IS NOT NULL").drop("hash"), window), "passages_holders")
+    windows = found.filter("hash IS NOT NULL").select("doc_id", "hash")
     repeated = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     repeated = stored(repeated.filter("first < last").drop("last"), "passages_repeated")
 
@@ -230,15 +233,16 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFram
             texts, totals, gone = [], [], []
             for doc_id, value, found in zip(batch.column(key), batch.column(at), batch.column(len(names))):
                 text = value.as_py()
-                n, removed = len((text or b"").split()), 0
-                if found.is_valid and n >= window:
-                    words = SPACED_WORD.findall(text)
-                    covered = covered_words(doc_id.as_py(), hashes.of([w.split()[0] for w in words]), found.as_py(), window)
+                words, removed = (text or b"").split(), 0
+                if found.is_valid and len(words) >= window:
+                    covered = covered_words(doc_id.as_py(), hashes.of(words), found.as_py(), window)
                     removed = int(covered.sum())
-                    if removed:
-                        text = b"".join(w for w, c in zip(words, covered.tolist()) if not c)
+                    if removed == len(words):
+                        text = b""
+                    elif removed:
+                        text = b"".join(compress(SPACED_WORD.findall(text), (~covered).tolist()))
                 texts.append(text)
-                totals.append(n)
+                totals.append(len(words))
                 gone.append(removed)
             columns = batch.columns[: len(names)]
             columns[at] = pa.array(texts, columns[at].type)
@@ -251,7 +255,8 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFram
 def passages_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its words, the words removed as repeated passages, and a digest of the words kept."""
     cut = without_repeated_passages(documents(spark, tables_dir).select("doc_id", "text"))
-    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "), F.lit(" "))
+    # Single blanks, by far the most frequent, are left alone.
+    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\t-\r][ \t-\r]*| [ \t-\r]+", " "), F.lit(" "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
