@@ -20,7 +20,9 @@ count as one document.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -63,11 +65,26 @@ def _differences(smaller: int, percent: int) -> int:
     return (100 - percent) * (smaller + 100 * smaller // percent) // (100 + percent)
 
 
+@cache
+def block_count(low: int, differences: int) -> int:
+    """How many column blocks the sets of a size class are cut into.
+
+    At least SPARE_BLOCKS more than linked sets may differ in, and, where that can be had,
+    more than a set of the smallest size is likely to leave empty.
+    """
+    for blocks in range(differences + SPARE_BLOCKS, low):
+        empty = blocks * math.exp(-low / blocks)
+        if blocks - differences > empty + 2 * math.sqrt(empty):
+            return blocks
+    return differences + SPARE_BLOCKS
+
+
 def block_signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     """One hash per column block of the set, for each size class.
 
-    Blocks are ranges of the hash space.  At least SPARE_BLOCKS blocks are equal in two
-    linked sets, so blocks empty in a set with fewer empty ones need no signature.
+    Blocks are ranges of the hash space.  At most as many blocks differ in two linked sets
+    as n-grams do.  With more blocks filled than that, a filled one is equal in both, and
+    the empty ones need no signature.
     """
     sums = np.zeros(len(grams) + 1, np.uint64)
     np.cumsum(mixed(grams), out=sums[1:])
@@ -75,12 +92,12 @@ def block_signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     for low, differences in size_classes(len(grams), percent):
         if differences == 0:
             continue  # linked sets of this size are equal, and equal sets are one class already
-        blocks = differences + SPARE_BLOCKS
+        blocks = block_count(low, differences)
         starts = np.arange(blocks, dtype=np.uint64) * np.uint64((1 << 64) // blocks)
         edges = np.append(np.searchsorted(grams, starts), len(grams))
         key = mixed(sums[edges[1:]] - sums[edges[:-1]] + mixed(starts + np.uint64(low)))
         filled = edges[1:] > edges[:-1]
-        out.append(key[filled] if blocks - filled.sum() < SPARE_BLOCKS else key)
+        out.append(key[filled] if filled.sum() > differences else key)
     return np.concatenate(out) if out else grams[:0]
 
 
@@ -218,6 +235,9 @@ def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id; rows without an id stay."""
-    dropped = near_copy_groups(docs).filter("doc_id <> component_id").select("doc_id").distinct().hint("merge")
+    """One document of each group of near copies, the one with the smallest id; rows without an id stay.
+
+    Copies are meant here as for training: word 5-grams, similarity 0.8 or more.
+    """
+    dropped = near_copy_groups(docs, n=5, percent=80).filter("doc_id <> component_id").select("doc_id").distinct().hint("merge")
     return docs.join(dropped, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))

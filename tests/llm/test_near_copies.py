@@ -88,3 +88,38 @@ def test_odd_tables(spark):
     kept = near_copies.without_near_copies(docs)
     assert kept.columns == docs.columns
     assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 3, 3, 9, 9]
+
+
+def test_sets_just_similar_enough_share_a_signature_at_80_per_cent():
+    rng = np.random.default_rng(4)
+    for size in (5, 10, 13, 18, 25, 60, 333, 2000):
+        for _ in range(40):
+            grams = np.unique(rng.integers(0, 2**64, size, np.uint64))
+            removed = grams[rng.permutation(len(grams))[: -(-len(grams) * 4 // 5)]]
+            replaced = np.append(grams[rng.permutation(len(grams))[len(grams) // 9 :]], rng.integers(0, 2**64, len(grams) // 9, np.uint64))
+            for other in (np.unique(removed), np.unique(replaced)):
+                if len(other) == len(grams) and (other == grams).all():
+                    continue
+                a, b = (set(near_copies.block_signatures(x, 80).tolist()) for x in (grams, other))
+                assert a & b
+
+
+def test_unrelated_sets_share_no_signature_at_80_per_cent():
+    rng = np.random.default_rng(5)
+    for size in (150, 700, 3000):
+        seen = [set(near_copies.block_signatures(np.unique(rng.integers(0, 2**64, size, np.uint64)), 80).tolist()) for _ in range(60)]
+        assert len(set().union(*seen)) == sum(map(len, seen))
+
+
+def test_copies_are_dropped_from_a_similarity_of_80_per_cent_on(spark):
+    words = [f"w{i}" for i in range(1_000)]
+    # Every replaced word changes five 5-grams: 20 of them leave 896 of 996 (similarity 0.818), 23 leave 881 (0.793).
+    changed = lambda n, name: " ".join(f"{name}{i}" if i % 40 == 20 and i < 40 * n else w for i, w in enumerate(words))
+    longer = lambda n: " ".join([*(f"v{i}" for i in range(1_000)), *(f"y{i}" for i in range(n))])
+    texts = {1: " ".join(words), 2: changed(20, "x"), 3: changed(23, "z"), 11: longer(0), 12: longer(240), 13: longer(260)}
+    sets = {i: shingles(t, 5) for i, t in texts.items()}
+    alike = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    assert 0.8 < alike(1, 2) < 0.83 and 0.78 < alike(1, 3) < 0.8 and 0.8 < alike(11, 12) < 0.81 and 0.79 < alike(11, 13) < 0.8
+    kept = lambda *ids: {r["doc_id"] for r in near_copies.without_near_copies(corpus(spark, {i: texts[i] for i in ids})).collect()}
+    assert kept(1, 2, 11, 12) == {1, 11}
+    assert kept(1, 3, 11, 13) == {1, 3, 11, 13}
