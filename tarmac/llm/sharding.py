@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import documents
+from tarmac.llm.common import documents, stored
 from tarmac.sources.workdir import checkpoint_root
 
 SHARDS = 16
@@ -125,10 +125,15 @@ def sharded(rows: DataFrame, shards: int = SHARDS, seed: int = 1) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its size, a checksum of its text, and its place in one of SHARDS shards."""
+    # Whole documents are dealt and written, and described as they stand in their shards.
+    dealt = stored(sharded(documents(spark, tables_dir)), "sharded_documents")
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = documents(spark, tables_dir).select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
-    )
-    return sharded(rows).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    return dealt.select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )

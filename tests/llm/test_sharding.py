@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tarmac.llm import sharding
-from tests.llm.helpers import corpus
+from tests.llm.helpers import corpus, written
 
 
 def test_every_row_has_one_place_and_sizes_are_exact(spark, monkeypatch):
@@ -43,3 +45,16 @@ def test_sampler_for_large_populations_has_the_right_mean_and_spread():
     values = [sharding.hypergeometric(rng, good, bad, drawn) for _ in range(4_000)]
     assert abs(np.mean(values) - 400_000) < 40
     assert abs(np.std(values) / 489.9 - 1) < 0.05
+
+
+def test_whole_documents_are_dealt_and_described_afterwards(spark, scratch_dir, monkeypatch):
+    deal = sharding.sharded
+
+    def marked(rows):
+        assert rows.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+        return deal(rows).withColumn("text", F.concat("text", F.lit("!")))
+
+    monkeypatch.setattr(sharding, "sharded", marked)
+    got = sharding.sharded_documents(spark, written(spark, scratch_dir, {1: "é", 2: None, 3: "long " * 9_000})).collect()
+    want = {1: "é!", 2: "", 3: "long " * 9_000 + "!"}
+    assert {r["doc_id"]: (r["size"], r["text_crc32"]) for r in got} == {i: (len(t.encode()) + 1, zlib.crc32(t.encode())) for i, t in want.items()}
