@@ -179,8 +179,9 @@ def word_tokenizer_file() -> str:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every piece of every document with its place among the sequences and a checksum of its ids."""
-    pieces = token_pieces(documents(spark, tables_dir), word_tokenizer_file())
-    return packed(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return training_sequences(documents(spark, tables_dir)).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def training_sequences(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:

@@ -2,13 +2,15 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tarmac.llm import packing
-from tests.llm.helpers import corpus
+from tests.llm.helpers import corpus, written
 
 
 def made_up_texts() -> dict:
@@ -61,3 +63,18 @@ def test_odd_tables(spark):
     rows = packing.training_sequences(corpus(spark, [(None, "a"), (None, "a"), (1, None), (1, None)])).collect()
     assert len(rows) == 4 and {r["sequence_id"] for r in rows} == {0}
     assert "TOKENIZER_DIR" in os.environ
+
+
+def test_token_ids_travel_into_the_sequences(spark, scratch_dir, monkeypatch):
+    place = packing.packed
+
+    def marked(pieces):
+        assert "ids" in pieces.columns
+        return place(pieces).withColumn("ids", F.concat("ids", F.lit(b"!")))
+
+    texts = {1: "some words", 2: None}
+    pieces = packing.token_pieces(corpus(spark, texts), packing.word_tokenizer_file()).collect()
+    monkeypatch.setattr(packing, "packed", marked)
+    got = packing.packed_documents(spark, written(spark, scratch_dir, texts))
+    assert got.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    assert {r["doc_id"]: r["ids_crc32"] for r in got.collect()} == {r["doc_id"]: zlib.crc32(r["ids"] + b"!") for r in pieces}
