@@ -7,7 +7,8 @@ votes on one diagonal, and words put in or left out move the rest to one close b
 votes are counted per diagonal, neighbouring diagonals merged, and the span they cover is
 accepted when enough of the template was found there.
 
-Short phrases are templates that must be found whole; longer notices may be altered.
+Short phrases are templates that must be found whole; the paragraphs of notices and licences
+may be altered, and each counts by its own length.
 """
 
 from __future__ import annotations
@@ -18,22 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.common import LOWER, UPPER, documents
+from tarmac.llm.licence_texts import PARAGRAPHS, SHORT_FORMS
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-# Opening words of the public texts by which works are put under each licence.
-NOTICES = {
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-    "documentation files the software to deal in the software without restriction",
-    "apache": "licensed under the apache license version 2 0 the license you may not use this file except in compliance "
-    "with the license you may obtain a copy of the license at",
-    "gpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-    "public license as published by the free software foundation",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that "
-    "the following conditions are met",
-    "mpl": "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was "
-    "not distributed with this file you can obtain one at",
-    "cc": "this work is licensed under a creative commons attribution international license to view a copy of this license visit",
-}
 PHRASE_RUN, NOTICE_RUN = 2, 4
 NOTICE_SHIFT = 5  # words put in or left out between two parts of one notice
 NOTICE_SHARE = 0.5  # share of a notice's word runs that must be found
@@ -41,13 +29,13 @@ NOTICE_SHARE = 0.5  # share of a notice's word runs that must be found
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def _templates(spark: SparkSession, texts: dict[str, str], labels: list[str], run: int, share: float) -> DataFrame:
-    """(hash, template, label, at, needed) for each run of words of each template."""
+def _templates(spark: SparkSession, kind: str, texts: list[tuple[str, str]], run: int, share: float) -> DataFrame:
+    """(hash, template, label, at, needed) for each run of words of each template, given as (label, text)."""
     rows = []
-    for number, (text, label) in enumerate(zip(texts, labels)):
+    for number, (label, text) in enumerate(texts):
         words = re.findall(r"[a-z0-9]+", text)
         count = len(words) - run + 1
-        rows += [(" ".join(words[i : i + run]), f"{run}:{number}", label, i, share * count) for i in range(count)]
+        rows += [(" ".join(words[i : i + run]), f"{kind}:{number}", label, i, share * count) for i in range(count)]
     table = spark.createDataFrame(rows, "words string, template string, label string, at int, needed double")
     hashes = F.transform(F.split("words", " "), lambda w: F.xxhash64(w))
     return table.select(F.element_at(_runs(hashes, run), 1).alias("hash"), "template", "label", "at", "needed")
@@ -66,13 +54,14 @@ def _runs(hashes, run: int):
 def licence_spans(docs: DataFrame) -> DataFrame:
     """One row per input row: doc_id, n_words, and places, the notices found in it.
 
-    A place has label, first (word position from 0), exact (a phrase, found whole) and share
+    A place has label, first (word position from 0), exact (one of PHRASES) and share
     (of the template found).  Null and empty texts have no words and no places.
     """
     spark = docs.sparkSession
-    templates = _templates(spark, PHRASES, list(PHRASES.values()), PHRASE_RUN, 1.0).union(
-        _templates(spark, NOTICES.values(), list(NOTICES), NOTICE_RUN, NOTICE_SHARE)
-    )
+    phrases = [(label, phrase) for phrase, label in PHRASES.items()]
+    templates = _templates(spark, "phrase", phrases, PHRASE_RUN, 1.0)
+    templates = templates.union(_templates(spark, "short", SHORT_FORMS, PHRASE_RUN, 1.0))
+    templates = templates.union(_templates(spark, "paragraph", PARAGRAPHS, NOTICE_RUN, NOTICE_SHARE))
     text = F.translate(F.coalesce(F.col("text"), F.lit("")), UPPER, LOWER)
     words = F.array_remove(F.split(text, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
     # The scan is read once, so the number tells rows apart even where they repeat each other.
@@ -87,18 +76,18 @@ def licence_spans(docs: DataFrame) -> DataFrame:
     # A row without hash stands for the document itself, also when nothing is found in it.
     itself = F.array(F.struct(F.lit(-1).alias("position"), F.lit(None).cast("bigint").alias("hash")))
     grams = df.select("doc_id", "row", "n_words", F.inline(F.concat(itself, placed("two"), placed("four"))))
-    # The templates are a fixed list of a few hundred word runs.
+    # The templates are a fixed list of about a thousand word runs.
     votes = grams.join(F.broadcast(templates), "hash", "left").filter("position = -1 OR template IS NOT NULL")
     document = ["doc_id", "row", "n_words"]
     diagonals = votes.groupBy(*document, "template", "label", "needed", (F.col("position") - F.col("at")).alias("diagonal")).agg(
         F.count("*").alias("votes"), F.min("position").alias("first")
     )
     along = Window.partitionBy(*document, "template").orderBy("diagonal")
-    exact = F.col("template").startswith(f"{PHRASE_RUN}:")
-    apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.when(exact, 0).otherwise(NOTICE_SHIFT)
+    exact, whole = F.col("template").startswith("phrase:"), ~F.col("template").startswith("paragraph:")
+    apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.when(whole, 0).otherwise(NOTICE_SHIFT)
     spans = diagonals.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("span", F.sum("apart").over(along))
     spans = spans.groupBy(*document, "template", "label", "needed", "span").agg(F.sum("votes").alias("votes"), F.min("first").alias("first"))
-    share = F.least(F.lit(1.0), F.col("votes") / F.col("needed") * F.when(exact, 1.0).otherwise(NOTICE_SHARE))
+    share = F.least(F.lit(1.0), F.col("votes") / F.col("needed") * F.when(whole, 1.0).otherwise(NOTICE_SHARE))
     place = F.struct("label", F.col("first").cast("long").alias("first"), exact.alias("exact"), share.alias("share"))
     found = spans.groupBy(*document).agg(F.collect_list(F.when(F.col("votes") >= F.col("needed"), place)).alias("places"))
     return found.select("doc_id", "n_words", "places")

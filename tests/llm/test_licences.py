@@ -5,7 +5,7 @@ import re
 from tarmac.llm import licences
 from tests.llm.helpers import corpus, written
 
-NOTICE = licences.NOTICES["bsd"]
+NOTICE = next(text for label, text in licences.PARAGRAPHS if label == "bsd")
 
 
 def base(text: str | None) -> tuple:
@@ -44,3 +44,17 @@ def test_altered_notices_are_found_and_scattered_words_are_not(spark):
     labels = {r["doc_id"]: {p["label"] for p in r["places"]} for r in licences.licence_spans(corpus(spark, texts)).collect()}
     assert labels == {1: {"bsd"}, 2: {"bsd"}, 3: set(), 4: set(), 5: set()}
     assert licences.licence_spans(corpus(spark, {})).count() == 0
+
+
+def test_short_notices_and_later_paragraphs_are_found(spark):
+    # Notices as authors write them, around made-up words.
+    texts = {
+        1: "tion the. Licensed under CC BY-NC 4.0. The end", 2: "Released under the BSD 3-Clause License", 3: "Subject to the Mozilla Public License, v. 2.0",
+        4: "GNU Lesser General Public License", 5: "please cc by mail", 6: "mozilla license public",
+        7: "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF "
+        "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.",
+        8: "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+        "documentation and/or other materials provided with the distribution.",
+    }
+    labels = {r["doc_id"]: {p["label"] for p in r["places"]} for r in licences.licence_spans(corpus(spark, texts)).collect()}
+    assert labels == {1: {"cc"}, 2: {"bsd"}, 3: {"mpl"}, 4: {"gpl", "lgpl"}, 5: set(), 6: set(), 7: {"mit"}, 8: {"bsd"}}
