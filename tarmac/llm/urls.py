@@ -2,13 +2,13 @@
 
 Rules allow or block a host with all its subdomains below a path; the longest rule that
 fits decides.  The URLs the rules decide train two character models, one of allowed and
-one of blocked URLs, with contexts of up to two characters and Witten-Bell smoothing from
+one of blocked URLs, with contexts of up to five characters and Witten-Bell smoothing from
 longer to shorter contexts.  Any other URL is judged by the mean difference of the two
 log-likelihoods per character, against a threshold midway (in standard deviations)
 between allowed and blocked training URLs.
 
-Characters outside a small alphabet count as one, so the model has at most
-len(ALPHABET) ** 3 rows, whatever the input, and can be broadcast.  A null URL, or one
+The models know every character as it is and grow with the URLs, so they are shuffled to
+the URLs they judge, one row for each run of characters.  A null URL, or one
 without ``://``, has an empty host and path; where nothing speaks against it, a URL is allowed.
 """
 
@@ -28,8 +28,8 @@ RULES = {
     "com/fr/": "allow",
     "com/de/": "block",
 }
-# Letters, digits, the punctuation of URLs, "*" for anything else, and the edges of a URL.
-ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789-._~/%*^$"
+GRAM = 6  # a character and the five before it
+START, END = "\u0002", "\u0003"  # the edges of a URL, as characters that URLs do not have
 
 
 def host_of(url: Column) -> Column:
@@ -52,38 +52,40 @@ def deciding_rule(host: Column, path: Column, rules: dict[str, str] = RULES) ->
     return fitting
 
 
-def _trigrams(text: Column) -> Column:
-    """(context of two characters, character) for every character of the text and its end."""
-    plain = F.regexp_replace(ascii_lower(text), r"[^a-z0-9\-._~/%]", "*")
-    characters = F.split(F.concat(F.lit("^^"), plain, F.lit("$")), "")
-    n = F.size(characters) - 2
-    pairs = F.zip_with(F.slice(characters, F.lit(1), n), F.slice(characters, F.lit(2), n), lambda a, b: F.concat(a, b))
-    return F.zip_with(pairs, F.slice(characters, F.lit(3), n), lambda a, b: F.concat(a, b))
+def _grams(parts: DataFrame) -> DataFrame:
+    """row, ruled and gram, for every character of host and path and for their end."""
+    text = F.concat("host", "path")
+    whole = F.concat(F.lit(START * (GRAM - 1)), ascii_lower(text), F.lit(END))
+    joined = lambda left, right, skip: F.zip_with(
+        F.slice(left, F.lit(1), F.size(right) - skip), F.slice(right, F.lit(skip + 1), F.size(right) - skip), lambda a, b: F.concat(a, b)
+    )
+    runs = parts.filter(text != "").select("row", "ruled", F.split(whole, "").alias("one"))
+    runs = runs.select("row", "ruled", joined(F.col("one"), F.col("one"), 1).alias("two"))
+    runs = runs.select("row", "ruled", "two", joined(F.col("two"), F.col("two"), 2).alias("four"))
+    return runs.select("row", "ruled", F.explode(joined(F.col("four"), F.col("two"), 4)).alias("gram"))
 
 
 def _log_ratios(grams: DataFrame) -> DataFrame:
-    """(gram, ratio): log P(character | context) under the allowed model less that under the blocked one.
+    """(gram, ratio): log P(last character | those before) under the allowed model less that under the blocked one.
 
-    ``grams`` has gram, allow and block: how often each trigram occurs in the training URLs
-    of each class, 0 where it occurs in other URLs only.
+    ``grams`` has gram, allow and block: how often each occurs in the training URLs of each
+    class, 0 where it occurs in other URLs only.
     """
-    shorter = {"ab": F.substring("gram", 1, 2), "bc": F.substring("gram", 2, 2), "b": F.substring("gram", 2, 1), "c": F.substring("gram", 3, 1)}
-    table = grams.withColumns(shorter)
-    totals = table.agg(F.sum("allow").alias("allow"), F.sum("block").alias("block")).first()
-    # Counts and distinct followers of the shorter contexts, each from a table of its own.
-    pairs = table.groupBy("b", "c").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
-    kinds = lambda side: F.sum(F.when(F.col(side) > 0, 1).otherwise(0))
-    logs = {}
-    for side in ("allow", "block"):
-        one = (F.sum(side).over(Window.partitionBy("c")) + 1) / ((totals[side] or 0) + len(ALPHABET))
-        by_b = Window.partitionBy("b")
-        seen, followers = F.sum(side).over(by_b), kinds(side).over(by_b) + 1
-        pairs = pairs.withColumn(f"p_{side}", (F.col(side) + followers * one) / (seen + followers))
-        by_ab = Window.partitionBy("ab")
-        seen, followers = F.sum(side).over(by_ab), kinds(side).over(by_ab) + 1
-        logs[side] = F.log((F.col(side) + followers * F.col(f"p_{side}")) / (seen + followers))
-    table = table.join(pairs.drop("allow", "block"), ["b", "c"])
-    return table.select("gram", (logs["allow"] - logs["block"]).alias("ratio"))
+    sides = ("allow", "block")
+    ending = lambda size: grams.groupBy(F.substring("gram", GRAM - size + 1, size).alias("gram")).agg(*(F.sum(s).alias(s) for s in sides))
+    characters = ending(1)
+    totals = characters.agg(*(F.sum(s).alias(s) for s in sides), F.count("*").alias("kinds")).first()
+    model = characters.select("gram", *(((F.col(s) + 1) / ((totals[s] or 0) + totals["kinds"] + 1)).alias(f"p_{s}") for s in sides))
+    for size in range(2, GRAM + 1):
+        context = Window.partitionBy("context")
+        counts = ending(size).withColumns({"context": F.substring("gram", 1, size - 1), "shorter": F.substring("gram", 2, size - 1)})
+        for s in sides:
+            followers = F.sum((F.col(s) > 0).cast("int")).over(context) + 1
+            counts = counts.withColumns({f"seen_{s}": F.sum(s).over(context), f"followers_{s}": followers})
+        joined = counts.join(model.withColumnRenamed("gram", "shorter").hint("merge"), "shorter")
+        smoothed = lambda s: (F.col(s) + F.col(f"followers_{s}") * F.col(f"p_{s}")) / (F.col(f"seen_{s}") + F.col(f"followers_{s}"))
+        model = joined.select("gram", *(smoothed(s).alias(f"p_{s}") for s in sides))
+    return model.select("gram", (F.log("p_allow") - F.log("p_block")).alias("ratio"))
 
 
 def judged_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
@@ -93,13 +95,13 @@ def judged_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     ruled = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair))[F.col("rule")]
     # Numbered once and written, so that rows which repeat each other stay apart.
     parts = stored(parts.withColumns({"ruled": ruled, "row": F.monotonically_increasing_id()}), "urls_parts")
-    text = F.concat("host", "path")
-    grams = parts.filter(text != "").select("row", "ruled", F.explode(_trigrams(text)).alias("gram"))
+    grams = _grams(parts)
     counts = grams.groupBy("gram").agg(
         F.count(F.when(F.col("ruled") == "allow", 1)).alias("allow"), F.count(F.when(F.col("ruled") == "block", 1)).alias("block")
     )
     ratios = stored(_log_ratios(stored(counts, "urls_counts")), "urls_model")
-    scores = grams.join(F.broadcast(ratios), "gram").groupBy("row").agg(F.avg("ratio").alias("score"))
+    # Both sides are shuffled, so that a gram most URLs have can be split among tasks.
+    scores = grams.select("row", "gram").join(ratios.hint("merge"), "gram").groupBy("row").agg(F.avg("ratio").alias("score"))
     scored = stored(parts.join(scores.hint("merge"), "row", "left"), "urls_scores")
     sides = {
         r["ruled"]: (r["mean"], r["spread"] or 1e-9)

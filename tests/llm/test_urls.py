@@ -53,3 +53,24 @@ def test_empty_table_and_repeated_rows(spark):
     assert urls.judged_urls(pages(spark, [])).count() == 0
     twice = pages(spark, ["http://a.net/"]).union(pages(spark, ["http://a.net/"]))
     assert [r["verdict"] for r in urls.judged_urls(twice).collect()] == ["allow", "allow"]
+
+
+def share_told_apart(spark, good, bad) -> float:
+    """Share of unknown hosts judged right after 200 of each kind, the names made up by the two functions."""
+    known = [f"http://{good()}.good/x" for _ in range(200)] + [f"http://{bad()}.bad/x" for _ in range(200)]
+    held_out = [f"http://{good()}.net/x" for _ in range(50)] + [f"http://{bad()}.net/x" for _ in range(50)]
+    got = {r["page_id"]: r["verdict"] for r in urls.judged_urls(pages(spark, known + held_out), {"good/": "allow", "bad/": "block"}).collect()}
+    return sum(got[400 + i] == ("allow" if i < 50 else "block") for i in range(100)) / 100
+
+
+def test_letters_of_any_script_are_told_apart(spark):
+    rng = random.Random(2)
+    name = lambda letters: "".join(rng.choice(letters) for _ in range(8))
+    assert share_told_apart(spark, lambda: name("абвгд"), lambda: name("шщэюя")) >= 0.97
+
+
+def test_longer_pieces_are_learnt(spark):
+    rng = random.Random(3)
+    # Both kinds have the same runs of three characters.
+    name = lambda pieces: "-".join(rng.choice(pieces) for _ in range(10))
+    assert share_told_apart(spark, lambda: name(("1ab2", "3ab4")), lambda: name(("1ab4", "3ab2"))) >= 0.97
