@@ -4,8 +4,8 @@ Templates and documents are words.  Every run of k words of a document is joined
 with the positions it has in the templates.  A match votes for the diagonal it lies on,
 the document position less the template position; a notice that was copied piles its
 votes on one diagonal, and words put in or left out move the rest to one close by.  So
-votes are counted per diagonal, neighbouring diagonals merged, and the span they cover is
-accepted when enough of the template was found there.
+votes are gathered per diagonal, neighbouring diagonals merged, and the span they cover is
+accepted when enough different parts of the template stand there in their order.
 
 Short phrases are templates that must be found whole; the paragraphs of notices and licences
 may be altered, and each counts by its own length.
@@ -51,6 +51,19 @@ def _runs(hashes, run: int):
     return hashes
 
 
+def _found_in_order(hits):
+    """How many different template positions follow each other in order, given (position, at) of every match.
+
+    The longest rising run of positions: ``ends`` holds the smallest last one of each length.
+    """
+    placed = lambda ends, at: F.size(F.filter(ends, lambda end: end < at))
+    return F.size(F.aggregate(
+        F.transform(F.array_sort(hits), lambda hit: hit["at"]),
+        F.array().cast("array<int>"),
+        lambda ends, at: F.concat(F.slice(ends, F.lit(1), placed(ends, at)), F.array(at), F.slice(ends, placed(ends, at) + 2, F.size(ends))),
+    ))
+
+
 def licence_spans(docs: DataFrame) -> DataFrame:
     """One row per input row: doc_id, n_words, and places, the notices found in it.
 
@@ -80,13 +93,14 @@ def licence_spans(docs: DataFrame) -> DataFrame:
     votes = grams.join(F.broadcast(templates), "hash", "left").filter("position = -1 OR template IS NOT NULL")
     document = ["doc_id", "row", "n_words"]
     diagonals = votes.groupBy(*document, "template", "label", "needed", (F.col("position") - F.col("at")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("position").alias("first")
+        F.collect_list(F.struct("position", "at")).alias("hits"), F.min("position").alias("first")
     )
     along = Window.partitionBy(*document, "template").orderBy("diagonal")
     exact, whole = F.col("template").startswith("phrase:"), ~F.col("template").startswith("paragraph:")
     apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.when(whole, 0).otherwise(NOTICE_SHIFT)
     spans = diagonals.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("span", F.sum("apart").over(along))
-    spans = spans.groupBy(*document, "template", "label", "needed", "span").agg(F.sum("votes").alias("votes"), F.min("first").alias("first"))
+    spans = spans.groupBy(*document, "template", "label", "needed", "span").agg(F.flatten(F.collect_list("hits")).alias("hits"), F.min("first").alias("first"))
+    spans = spans.withColumn("votes", _found_in_order(F.col("hits")))
     share = F.least(F.lit(1.0), F.col("votes") / F.col("needed") * F.when(whole, 1.0).otherwise(NOTICE_SHARE))
     place = F.struct("label", F.col("first").cast("long").alias("first"), exact.alias("exact"), share.alias("share"))
     found = spans.groupBy(*document).agg(F.collect_list(F.when(F.col("votes") >= F.col("needed"), place)).alias("places"))

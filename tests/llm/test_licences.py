@@ -58,3 +58,11 @@ def test_short_notices_and_later_paragraphs_are_found(spark):
     }
     labels = {r["doc_id"]: {p["label"] for p in r["places"]} for r in licences.licence_spans(corpus(spark, texts)).collect()}
     assert labels == {1: {"cc"}, 2: {"bsd"}, 3: {"mpl"}, 4: {"gpl", "lgpl"}, 5: set(), 6: set(), 7: {"mit"}, 8: {"bsd"}}
+
+
+def test_repeated_or_misplaced_parts_do_not_make_a_notice(spark):
+    words = NOTICE.split()
+    backwards = " ".join(" ".join(words[i : i + 4]) for i in range(len(words) - 4, -1, -1))
+    texts = {1: "free of charge to " * 40, 2: backwards, 3: "free of charge to " * 3 + licences.PARAGRAPHS[0][1]}
+    labels = {r["doc_id"]: {p["label"] for p in r["places"]} for r in licences.licence_spans(corpus(spark, texts)).collect()}
+    assert labels == {1: set(), 2: set(), 3: {"mit"}}
