@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tarmac.functions.numeric import nan_to_null
 from tarmac.schemas import FLIGHT_COLUMNS, FLIGHT_FIELDS
 
-# The bare JSON token NaN, which Python writes for a float NaN, after a colon, comma or bracket.
-_NAN_TOKEN = r"([:,\[]\s*)NaN(?=\s*[,}\]])"
+# The bare JSON token NaN, which Python writes for a float NaN, with all that stands before it since
+# the last one.  Quoted strings are read as a whole, so text inside them stays as it is.
+_NAN_TOKEN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+"|N(?!aN))*+)(?<![-\w.])NaN(?![\w.])'
 
 # What stands for such a token in the parsed payload: a number, and none that a flight has.
 _NAN_NUMBER = "7.7e-300"
@@ -78,7 +79,7 @@ def with_decoded_message(df: DataFrame, value: str = "value") -> DataFrame:
             "_is_object": F.coalesce(text.rlike(r"^\s*\{"), F.lit(False)),
             "_parsed": F.coalesce(
                 F.try_parse_json(wrapped),
-                F.try_parse_json(F.regexp_replace(wrapped, _NAN_TOKEN, f"$1{_NAN_NUMBER}")),
+                F.try_parse_json(F.regexp_replace(wrapped, _NAN_TOKEN, f"$1 {_NAN_NUMBER}")),
             ),
         }
     )

@@ -5,11 +5,8 @@
   a 1% allowance), and the sketch per group stays small.
 * Distinct counts use HyperLogLog++ (``approx_count_distinct``); at a relative
   standard deviation of 1%, the 5% bound holds with a wide margin.
-* Heavy hitters use the mergeable Misra-Gries summary: at most ``capacity``
-  counters whatever the number of keys; every estimate is low by at most
-  N / (capacity + 1).
 
-All three are partial aggregates, so each scan task builds its own summary and
+Both are partial aggregates, so each scan task builds its own summary and
 only summaries are shuffled.
 """
 
@@ -35,23 +32,3 @@ def destination_counts(clean: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame
     return clean.groupBy(F.col("ORIGIN").alias("origin")).agg(
         F.count(F.lit(1)).alias("flights"), F.approx_count_distinct("DEST", rsd).alias("destinations")
     )
-
-
-def misra_gries_merge(summary: DataFrame, counts: DataFrame, capacity: int) -> DataFrame:
-    """Merge a summary (key, count) with new exact counts (key, count) and keep at most ``capacity`` keys.
-
-    The merged counters are reduced by the (capacity + 1)-th largest merged count and only
-    positive counters are kept, which preserves the Misra-Gries error bound across merges.
-    """
-    merged = summary.unionByName(counts).groupBy("key").agg(F.sum("count").alias("count"))
-    # The (capacity + 1)-th largest count, taken from a top-(capacity + 1) of the merged counters.
-    cut = (
-        merged.orderBy(F.col("count").desc(), F.col("key"))
-        .limit(capacity + 1)
-        .agg(F.when(F.count(F.lit(1)) > capacity, F.min("count")).otherwise(F.lit(0)).alias("cut"))
-    )
-    return (
-        merged.crossJoin(cut)
-        .select("key", (F.col("count") - F.col("cut")).alias("count"))
-        .where(F.col("count") > 0)
-    )

@@ -27,7 +27,7 @@ def batch_report(spark: SparkSession, query_type: str = "top_delays", code: str
                  table: str = BATCH_VIEW_TABLE) -> list[tuple[str, DataFrame]]:
     """The titled result frames of one report type over the stored batch view."""
     # Registers the table over its stored files when this session's catalog does not know it.
-    views.ensure_table(spark, table, BATCH_VIEW_SCHEMA)
+    views.attach_view(spark, table, BATCH_VIEW_SCHEMA)
     return report_frames(spark.table(table), query_type, code, limit)
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 import logging
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.messages import encode_flight
@@ -84,19 +84,26 @@ def run_batch_job(
 
 def store_batch_view(records: DataFrame, table: str = BATCH_VIEW_TABLE) -> tuple[DataFrame, dict]:
     """Aggregate flight records per airport and make the result the stored batch view."""
-    clean = cleaning.clean_condition()
-    counts = records.agg(
-        F.count(F.lit(1)).alias("loaded_rows"),
-        F.count_if(clean).alias("clean_rows"),
-        F.count_distinct(F.when(clean, F.col("ORIGIN"))).alias("airports"),
+    spark, loaded, made = records.sparkSession, Observation("loaded"), Observation("made")
+    # Counted on the way through, so the records are read and parsed once.
+    seen = records.observe(loaded, F.count(F.lit(1)).alias("rows"))
+    view = delays.airport_delay_stats(cleaning.clean_flights(seen)).observe(made, F.count(F.lit(1)).alias("rows"))
+    root = views.table_root(spark, table)
+    folder = views.write_version(view.select(*BATCH_VIEW_SCHEMA.names), root)
+    stored = spark.read.schema(BATCH_VIEW_SCHEMA).parquet(folder)
+    counts = stored.agg(
+        F.coalesce(F.sum("total_flights"), F.lit(0)).alias("clean_rows"), F.count_distinct("origin").alias("airports"),
+        F.count(F.lit(1)).alias("stored_airports"),
     ).first().asDict()
-    view, path = views.write_version(delays.airport_delay_stats(cleaning.clean_flights(records)), table, BATCH_VIEW_SCHEMA)
-    counts["stored_airports"] = view.count()
-    if counts["stored_airports"] != counts["airports"]:
-        raise RuntimeError(f"{path} holds {counts['stored_airports']} rows, expected {counts['airports']}")
-    views.point_table_at(records.sparkSession, table, BATCH_VIEW_SCHEMA, path)
+    # Spark skips the counting where it finds nothing to aggregate.
+    expected = made.get["rows"] if counts["stored_airports"] else 0
+    counts["loaded_rows"] = loaded.get["rows"] if counts["stored_airports"] else records.count()
+    if not counts["stored_airports"] == counts["airports"] == expected:
+        raise RuntimeError(f"{folder} holds {counts['stored_airports']} rows, expected {expected}, one per airport")
+    views.set_current(spark, root, folder)
+    views.attach_view(spark, table, BATCH_VIEW_SCHEMA)
     log.info("batch view: %(loaded_rows)d rows loaded, %(clean_rows)d clean, %(airports)d airports", counts)
-    return view, counts
+    return stored, counts
 
 
 # ---------------------------------------------------------------------------

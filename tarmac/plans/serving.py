@@ -30,9 +30,7 @@ def stored_layers(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
     Every serving operator in ``tarmac.operators.layers`` and ``tarmac.operators.summaries``
     takes these two frames; nothing is recomputed from the flight history or the topic.
     """
-    batch = spark.table(BATCH_VIEW_TABLE) if spark.catalog.tableExists(BATCH_VIEW_TABLE) else (
-        spark.createDataFrame([], BATCH_VIEW_SCHEMA)
-    )
+    batch = views.scan_view(spark, BATCH_VIEW_TABLE, BATCH_VIEW_SCHEMA)
     return batch, layers.complete_speed_rows(views.scan_speed_view(spark))
 
 

@@ -164,7 +164,7 @@ decoded AS (
     broker_ts
   FROM reasons),
 valid AS (
-  SELECT seq, window_id, ORIGIN, ARR_DELAY, DEP_DELAY, FL_DATE, broker_ts FROM decoded
+  SELECT seq, window_id, kafka_partition, ORIGIN, ARR_DELAY, DEP_DELAY, FL_DATE, broker_ts FROM decoded
   WHERE ok AND CANCELLED = 0 AND ORIGIN IS NOT NULL AND ORIGIN <> ''
     AND ARR_DELAY IS NOT NULL AND DEP_DELAY IS NOT NULL)
 """
@@ -245,6 +245,28 @@ SPEED_VIEW_SQL = f"""{_SPEED_VIEW}
 SELECT * FROM speed
 """
 
+# Without sequence numbers: one row per record, windows by partition and offset, the newest by broker time.
+PLAIN_TOPIC_SPEED_VIEW_SQL = f"""WITH
+first AS (SELECT DISTINCT kafka_offset AS seq, kafka_partition, kafka_offset, broker_ts, value FROM flight_messages),
+{_DECODED},
+times AS (SELECT kafka_partition, window_id, max(broker_ts) AS latest FROM decoded GROUP BY ALL),
+means AS (
+  SELECT kafka_partition, window_id, ORIGIN AS origin, avg(ARR_DELAY) AS recent_delay, avg(DEP_DELAY) AS recent_dep_delay
+  FROM valid GROUP BY ALL),
+newest AS (
+  SELECT origin, recent_delay, recent_dep_delay FROM means JOIN times USING (kafka_partition, window_id)
+  QUALIFY row_number() OVER (PARTITION BY origin ORDER BY latest DESC, kafka_partition DESC, window_id DESC) = 1)
+SELECT * FROM newest
+UNION ALL
+SELECT origin, recent_delay, recent_dep_delay FROM recent_delays WHERE origin NOT IN (SELECT origin FROM newest)
+"""
+
+# The history holds complete windows only.
+STREAM_WINDOW_MEANS_SQL = f"""{_MESSAGES}, {_MEANS},
+complete AS (SELECT window_id FROM decoded GROUP BY window_id HAVING count(*) = 100)
+SELECT * FROM means WHERE window_id IN (SELECT window_id FROM complete)
+"""
+
 COMPLETE_SPEED_ROWS_SQL = f"""{_SPEED_VIEW}
 SELECT * FROM speed
 WHERE recent_delay IS NOT NULL AND NOT isnan(recent_delay)

@@ -48,10 +48,36 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file; None when it does not exist."""
     fs, p = hadoop_fs(spark, path)
-    out = fs.create(p, True)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file so that readers see either its old or its new text, never a part."""
+    jvm, draft = spark.sparkContext._jvm, f"{path}.{uuid.uuid4().hex}"
+    fs, source = hadoop_fs(spark, draft)
+    out = fs.create(source, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+    overwrite[0] = rename.OVERWRITE
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(source, target, overwrite)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run wrote itself."""
+    fs, p = hadoop_fs(spark, path)
+    fs.delete(p, True)

@@ -105,12 +105,17 @@ def test_decoding_tells_absent_null_and_mistyped_apart(spark):
         b'{"ORIGIN":7,"ARR_DELAY":1,"DEP_DELAY":1}',
         b'{"ORIGIN":"aaa","ARR_DELAY":3,"DEP_DELAY":NaN,"CANCELLED":0.0}',
         b'{"DEP_DELAY":2.5,"REMARKS":"x: NaN, y","ARR_DELAY":1.5,"ORIGIN":" AAA"}',
+        # A bare NaN beside one inside text, and one after a quote and a backslash inside text.
+        b'{"ORIGIN":"A,NaN,B","ARR_DELAY":NaN,"DEP_DELAY":-1}',
+        b'{"ORIGIN":"A\\",NaN,\\\\","ARR_DELAY": NaN , "DEP_DELAY":4,"CANCELLED":0}',
+        b'{"ORIGIN":"A","ARR_DELAY":-NaN,"DEP_DELAY":4}',
     ]
     got = messages.decode_messages(_msg_frame(spark, payloads)).orderBy("seq").collect()
     bad = {r.seq: r.reason for r in messages.bad_messages(_msg_frame(spark, payloads)).collect()}
-    assert bad == {0: "null_value", 1: "bad_utf8", 2: "bad_json", 3: "bad_json", 4: "bad_type", 5: "bad_type", 6: "bad_type"}
+    assert bad == {0: "null_value", 1: "bad_utf8", 2: "bad_json", 3: "bad_json", 4: "bad_type", 5: "bad_type", 6: "bad_type", 11: "bad_json"}
     assert (got[7].ok, got[7].ORIGIN, got[7].ARR_DELAY, got[7].DEP_DELAY, got[7].CANCELLED) == (True, "aaa", 3.0, None, 0.0)
     assert (got[8].ORIGIN, got[8].ARR_DELAY, got[8].DEP_DELAY, got[8].CANCELLED) == (" AAA", 1.5, 2.5, 0.0)
+    assert [(r.ORIGIN, r.ARR_DELAY, r.DEP_DELAY) for r in got[9:11]] == [("A,NaN,B", None, -1.0), ('A",NaN,\\', None, 4.0)]
 
 
 def test_line_parsing(spark):
@@ -162,30 +167,3 @@ def test_layer_comparison_and_labels(spark):
     kpis = summaries.overview_kpis(batch, speed.limit(0)).first()
     assert kpis.speed_mean_delay is None and kpis.speed_minus_batch is None and kpis.batch_airports == 3
     assert spark.range(1).select(minutes_label(F.lit(None).cast("double"))).first()[0] is None
-
-
-def test_misra_gries_keeps_capacity_and_error_bound(spark):
-    import random
-    from collections import Counter
-
-    from tarmac.operators import sketches
-
-    # Made-up stream: three heavy keys and a long tail, merged in four batches.
-    rng = random.Random(7)
-    population = ["HOT"] * 300 + ["WARM"] * 120 + ["MILD"] * 60 + [f"T{i}" for i in range(400)]
-    stream = [rng.choice(population) for _ in range(4000)]
-    capacity = 20
-    summary = spark.createDataFrame([], "key string, count long")
-    for b in range(4):
-        counts = Counter(stream[b * 1000:(b + 1) * 1000])
-        batch = spark.createDataFrame(list(counts.items()), "key string, count long")
-        merged = sketches.misra_gries_merge(summary, batch, capacity).collect()
-        summary = spark.createDataFrame([(r.key, r["count"]) for r in merged], "key string, count long")
-    estimates = {r.key: r["count"] for r in summary.collect()}
-    exact = Counter(stream)
-    assert len(estimates) <= capacity
-    bound = len(stream) / (capacity + 1)
-    for key, c in exact.items():
-        est = estimates.get(key, 0)
-        assert c - bound <= est <= c
-    assert {"HOT", "WARM", "MILD"} <= set(estimates)
