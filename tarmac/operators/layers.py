@@ -50,6 +50,16 @@ def layer_comparison(batch: DataFrame, speed: DataFrame) -> DataFrame:
     )
 
 
+def serving_view(batch: DataFrame, speed: DataFrame) -> DataFrame:
+    """Every airport of either layer with the measures of both; those of a missing side are null."""
+    return batch.join(speed, "origin", "full").withColumns(
+        {
+            "diff_delay": F.col("recent_delay") - F.col("avg_delay"),
+            "diff_dep_delay": F.col("recent_dep_delay") - F.col("avg_dep_delay"),
+        }
+    )
+
+
 def drift_direction(comparison: DataFrame) -> DataFrame:
     d = F.col("diff_delay")
     direction = F.when(d > 0, "increased").when(d < 0, "decreased").when(d == 0, "stable")
@@ -136,18 +146,3 @@ def rank_shift(batch: DataFrame, speed: DataFrame) -> DataFrame:
         "origin", "batch_rank", "speed_rank", (F.col("batch_rank") - F.col("speed_rank")).alias("shift")
     )
 
-
-__all__ = [
-    "complete_speed_rows",
-    "conformed_layers",
-    "layer_comparison",
-    "drift_direction",
-    "airport_profile",
-    "airport_series",
-    "all_airports",
-    "common_airports",
-    "changes",
-    "formatted_changes",
-    "delay_anomalies",
-    "rank_shift",
-]

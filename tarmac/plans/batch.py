@@ -8,14 +8,20 @@ compares.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import cleaning, delays, ranking, sketches, summaries
+from tarmac.operators import cleaning, delays, forecast, ranking, sketches, summaries
 from tarmac.operators.audit import duplicate_rows
 from tarmac.schemas import FLIGHT_COLUMNS
 from tarmac.sources import tables
+from tarmac.sources.workdir import job_folder
+
+log = logging.getLogger(__name__)
 
 TOP_K = 20
+BACKTEST_FROM = "2026-07-01"
 BUSIEST_K = 10
 DEFAULT_AIRPORT = "JFK"
 
@@ -107,6 +113,20 @@ def approx_destination_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     return sketches.destination_counts(clean_flights(spark, tables_dir))
 
 
+def airport_day_forecast(spark: SparkSession, tables_dir: str, first_day: str = BACKTEST_FROM) -> DataFrame:
+    """Every airport's mean arrival delay for the coming day, and the same forecast for past days.
+
+    The errors over the past days are reported in the log.
+    """
+    path = job_folder(spark, "airport_day_forecast")
+    forecasts = forecast.airport_day_forecast(clean_flights(spark, tables_dir), first_day)
+    forecasts.write.parquet(path)
+    stored = spark.read.schema(forecasts.schema).parquet(path)
+    errors = forecast.forecast_errors(stored).first()
+    log.info("forecasts since %s: RMSE %s, MAE %s minutes", first_day, errors["rmse"], errors["mae"])
+    return stored
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL (DuckDB dialect), over views named after the tables.
 # ---------------------------------------------------------------------------

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.messages import encode_flight
-from tarmac.operators import cleaning, delays, flightfiles, numbering
+from tarmac.operators import cleaning, corrections, delays, flightfiles, numbering
 from tarmac.plans import speed as speed_plans
 from tarmac.schemas import (
     BATCH_VIEW_SCHEMA,
@@ -29,7 +29,7 @@ from tarmac.schemas import (
     SPEED_VIEW_TABLE,
 )
 from tarmac.session import cluster_session
-from tarmac.sources import files, landing, tables, topic, views
+from tarmac.sources import files, history, landing, tables, topic, views
 from tarmac.sources.workdir import job_folder
 
 log = logging.getLogger(__name__)
@@ -147,6 +147,22 @@ def late_filed_lines(spark: SparkSession, tables_dir: str, year: int = 2026) ->
     )
 
 
+def corrected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights whose arrival delay was corrected when their file was delivered again."""
+    path = job_folder(spark, "file_copies")
+    rows = corrections.comparable_rows(tables.flight_lines(spark, tables_dir))
+    rows.write.parquet(path)
+    return corrections.corrected_rows(spark.read.schema(rows.schema).parquet(path))
+
+
+def flight_history_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Put the flight history and the newly delivered files into one store of distinct records."""
+    store = job_folder(spark, "flight_history")
+    history.add_flights(tables.flight_rows(spark, tables_dir), store)
+    history.add_flights(read_flight_files(spark, tables_dir), store)
+    return history.stored_flights(spark, store)
+
+
 def build_batch_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the batch job over the delivered files and return the stored batch view."""
     return run_batch_job(spark, tables.flight_lines(spark, tables_dir), job_folder(spark, "batch_job"))[0]
@@ -301,6 +317,31 @@ SELECT ORIGIN AS origin,
 FROM clean GROUP BY ORIGIN
 """
 
+# 0.0 is added to make a negative zero positive; the sign of a zero does not tell records apart.
+_DISTINCT_COLUMNS = ", ".join(f"{n} + 0.0::DOUBLE AS {n}" if d.typeName() == "double" else n for n, d in FLIGHT_FIELDS)
+
+FLIGHT_HISTORY_STORE_SQL = f"""WITH delivered AS ({READ_FLIGHT_FILES_SQL})
+SELECT {_DISTINCT_COLUMNS} FROM flight_rows UNION SELECT {_DISTINCT_COLUMNS} FROM delivered
+"""
+
+_OTHERS = ", ".join(n for n, _ in FLIGHT_FIELDS if n != "ARR_DELAY")
+
+CORRECTED_ROWS_SQL = f"""WITH landed AS (SELECT *, line_no * 1000000 + dense_rank() OVER (PARTITION BY file_name ORDER BY load_ts) AS place FROM flight_lines),
+{_PARSED.replace("file_name, line_no, line,", "file_name, place AS line_no, line,", 1)},
+records AS (SELECT file_name, line_no // 1000000 AS line_no, line_no % 1000000 AS copy, line, {_VALUES}
+            FROM checked WHERE NOT blank AND NOT header AND well_formed),
+nth AS (SELECT *, row_number() OVER (PARTITION BY file_name, copy, {_OTHERS} ORDER BY line_no) AS nth FROM records),
+copies AS (SELECT file_name, load_ts, dense_rank() OVER (PARTITION BY file_name ORDER BY load_ts) AS copy
+           FROM (SELECT DISTINCT file_name, load_ts FROM flight_lines))
+SELECT b.file_name, cb.load_ts, b.line_no, ca.load_ts AS old_load_ts, a.line_no AS old_line_no,
+       a.ARR_DELAY AS old_delay, b.ARR_DELAY AS new_delay, b.line
+FROM nth b JOIN nth a ON a.file_name = b.file_name AND a.copy = b.copy - 1 AND a.nth = b.nth
+  AND {" AND ".join(f"a.{n} IS NOT DISTINCT FROM b.{n}" for n, _ in FLIGHT_FIELDS if n != "ARR_DELAY")}
+JOIN copies ca ON ca.file_name = a.file_name AND ca.copy = a.copy
+JOIN copies cb ON cb.file_name = b.file_name AND cb.copy = b.copy
+WHERE a.ARR_DELAY IS DISTINCT FROM b.ARR_DELAY
+"""
+
 DESCRIBE_VIEWS_SQL = """
 SELECT * FROM (VALUES
   ('batch_views.airport_delay_stats', 1, 'origin', 'string'),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.operators import audit, cleaning, layers, messages, summaries
 from tarmac.plans import batch as batch_plans
 from tarmac.plans import speed as speed_plans
-from tarmac.schemas import BATCH_VIEW_SCHEMA, BATCH_VIEW_TABLE
+from tarmac.schemas import BATCH_VIEW_SCHEMA, BATCH_VIEW_TABLE, SERVING_VIEW_SCHEMA, SERVING_VIEW_TABLE
 from tarmac.sources import tables, views
 
 DEFAULT_AIRPORT = "JFK"
@@ -98,6 +98,15 @@ def rank_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.rank_shift(*_layers(spark, tables_dir))
 
 
+def serving_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the serving view, one row per airport of either layer, and return what is stored.
+
+    Other sessions read it with ``views.scan_view``, or by name in SQL after ``views.attach_view``.
+    """
+    view = layers.serving_view(*_layers(spark, tables_dir))
+    return views.save_view(view, SERVING_VIEW_TABLE, SERVING_VIEW_SCHEMA)
+
+
 def row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     flights = tables.flight_rows(spark, tables_dir)
     msgs = tables.flight_messages(spark, tables_dir)
@@ -137,6 +146,12 @@ LAYER_COMPARISON_SQL = f"""{_CMP}
 SELECT * FROM cmp
 """
 
+SERVING_VIEW_SQL = f"""{_BOTH}
+SELECT coalesce(b.origin, s.origin) AS origin, b.* EXCLUDE (origin), s.recent_delay, s.recent_dep_delay,
+       s.recent_delay - b.avg_delay AS diff_delay, s.recent_dep_delay - b.avg_dep_delay AS diff_dep_delay
+FROM batch b FULL JOIN speedl s ON b.origin = s.origin
+"""
+
 DRIFT_DIRECTION_SQL = f"""{_CMP}
 SELECT origin, diff_delay,
        CASE WHEN diff_delay > 0 THEN 'increased' WHEN diff_delay < 0 THEN 'decreased'
@@ -238,3 +253,18 @@ SELECT
   (SELECT count(*) FROM valid) AS valid,
   (SELECT count(*) FROM speed) AS speed_airports
 """
+
+# Gaps and islands: within an airport, windows of one run have the same difference of their two ranks.
+DELAY_ALERTS_SQL = f"""WITH stats AS ({batch_plans.AIRPORT_DELAY_STATS_SQL}), means AS ({speed_plans.WINDOW_MEANS_SQL}),
+judged AS (
+  SELECT m.origin, window_id, recent_delay - avg_delay AS excess, recent_delay - avg_delay > 15 AS high
+  FROM means m JOIN stats s ON m.origin = s.origin),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY origin ORDER BY window_id)
+            - row_number() OVER (PARTITION BY origin, high ORDER BY window_id) AS run,
+         max(window_id) OVER (PARTITION BY origin) AS newest
+  FROM judged)
+SELECT origin, min(window_id) AS first_window, max(window_id) AS last_window, count(*) AS windows,
+       max(excess) AS peak_excess, max(window_id) = max(newest) AS is_open
+FROM ranked WHERE high GROUP BY origin, run
+"""

@@ -87,6 +87,13 @@ SPEED_VIEW_SCHEMA = T.StructType(
 )
 SPEED_VIEW_COLUMNS = [f.name for f in SPEED_VIEW_SCHEMA.fields]
 
+# The serving view: both layers of an airport side by side.
+SERVING_VIEW_SCHEMA = T.StructType(
+    [*BATCH_VIEW_SCHEMA.fields, *SPEED_VIEW_SCHEMA.fields[1:]]
+    + [T.StructField(name, T.DoubleType(), True) for name in ("diff_delay", "diff_dep_delay")]
+)
+
 # Names of the stored views in the catalog.
 BATCH_VIEW_TABLE = "batch_views.airport_delay_stats"
 SPEED_VIEW_TABLE = "realtime.recent_delays"
+SERVING_VIEW_TABLE = "serving.airport_delays"

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("flight_rows", "flight_lines", "flight_messages", "recent_delays")
+TABLES = ("flight_rows", "flight_lines", "flight_messages", "recent_delays", "documents")
 
 
 def data_dir(name: str) -> str:
