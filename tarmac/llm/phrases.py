@@ -29,9 +29,13 @@ PHRASES_PER_LANG = 2_000
 PHRASES_PER_TRIE = 1_000_000
 NO_LANG = "und"
 
-# Words kept together in one row, and distinct words counted at a time.
-POSITIONS_PER_ROW = 1_000_000
-COUNTED_AT_ONCE = 300_000
+# Short texts share a row of this many words; rows are small, as readers hold thousands at a time.
+POSITIONS_PER_ROW = 1_000
+ROWS_AT_ONCE = 500
+
+# Text positions whose states advance together, and distinct words a task counts at a time.
+POSITIONS_AT_ONCE = 1_000_000
+COUNTED_AT_ONCE = 200_000
 
 # A phrase does not reach over these characters; any other run without blanks is a word.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -54,40 +58,48 @@ def coded_texts(docs: DataFrame) -> DataFrame:
     Texts of one language follow each other, 0 between them.
     """
 
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, held, counts = Codes(), {}, {}
-        names = ["lang", "codes", "words", "hashes", "counts"]
-        types = [pa.string(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64()), pa.list_(pa.int64())]
+    fields = {"lang": pa.string(), "codes": pa.binary(), "word": pa.binary(), "hash": pa.int64(), "n": pa.int64()}
 
-        def row(*values) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names)
+    def made(rows: int, **columns) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(columns.get(c, [None] * rows), t) for c, t in fields.items()], list(fields))
 
-        def texts_of(lang: str) -> pa.RecordBatch:
-            return row(lang, np.concatenate(held.pop(lang)).tobytes(), None, None, None)
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, held, counts, ready = Codes(), {}, {}, []
 
-        def words_of(lang: str) -> pa.RecordBatch:
+        def words_of(lang: str) -> Iterator[pa.RecordBatch]:
             words = counts.pop(lang)
             for mark in BREAKS:
                 words.pop(bytes([mark]), None)
-            return row(lang, None, list(words), hashes.of(list(words)).view(np.int64), list(words.values()))
+            words = list(words.items())
+            for i in range(0, len(words), 10_000):
+                some, n = zip(*words[i:i + 10_000])
+                yield made(len(some), lang=[lang] * len(some), word=some, hash=hashes.of(some).view(np.int64), n=n)
 
         for batch in batches:
             for lang, text in zip(batch.column(0), batch.column(1)):
                 # Only A-Z are lower-cased, as everything else has bytes of its own.
                 lang, tokens = lang.as_py(), TOKEN.findall(text.as_py().encode().lower())
-                parts = held.setdefault(lang, [])
-                parts += [hashes.of(tokens), np.zeros(1, np.uint64)]
+                before = held.pop(lang, b"")
+                codes = before + hashes.of(tokens).tobytes() + bytes(8)
+                if len(codes) < 8 * POSITIONS_PER_ROW:
+                    held[lang] = codes
+                else:
+                    ready.append((lang, codes))
                 counts.setdefault(lang, Counter()).update(tokens)
-                if len(parts) > 2_000 or len(tokens) > POSITIONS_PER_ROW // 2 or sum(map(len, parts[::2])) > POSITIONS_PER_ROW:
-                    yield texts_of(lang)
                 if len(counts[lang]) > COUNTED_AT_ONCE:
-                    yield words_of(lang)
-        yield from map(texts_of, list(held))
-        yield from map(words_of, list(counts))
+                    yield from words_of(lang)
+                if len(ready) >= ROWS_AT_ONCE or len(codes) > 8 * POSITIONS_AT_ONCE:
+                    langs, texts = zip(*ready)
+                    ready = []
+                    yield made(len(langs), lang=langs, codes=texts)
+        if ready or held:
+            langs, texts = zip(*ready, *held.items())
+            yield made(len(langs), lang=langs, codes=texts)
+        for lang in list(counts):
+            yield from words_of(lang)
 
-    schema = "lang string, codes binary, words array<binary>, hashes array<bigint>, counts array<bigint>"
     rows = docs.select(F.coalesce("lang", F.lit(NO_LANG)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(code, schema)
+    return rows.mapInArrow(code, "lang string, codes binary, word binary, hash bigint, n bigint")
 
 
 class Trie:
@@ -178,6 +190,21 @@ def followers(trie: Trie, codes: np.ndarray, whole: bool) -> tuple[np.ndarray, n
     return pairs // (len(words) + 1), words[pairs % (len(words) + 1)], counts
 
 
+def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
+    """The texts of a task, joined per language to about as many positions as are looked at together."""
+    held, sizes = {}, Counter()
+    for batch in batches:
+        for lang, codes in zip(batch.column(0), batch.column(1)):
+            lang = lang.as_py()
+            held.setdefault(lang, []).append(codes.as_py())
+            sizes[lang] += len(held[lang][-1])
+            if sizes[lang] >= 8 * POSITIONS_AT_ONCE:
+                sizes[lang] = 0
+                yield lang, np.frombuffer(b"".join(held.pop(lang)), np.uint64)
+    for lang, parts in held.items():
+        yield lang, np.frombuffer(b"".join(parts), np.uint64)
+
+
 def _longer(texts: DataFrame, level: DataFrame, words: DataFrame, least: int, per_trie: int) -> DataFrame:
     """The frequent phrases one word longer than those of ``level``: lang, phrase, codes, a."""
     spark, counted = texts.sparkSession, None
@@ -192,14 +219,13 @@ def _longer(texts: DataFrame, level: DataFrame, words: DataFrame, least: int, pe
         shared = spark.sparkContext.broadcast(held)
 
         def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for lang, codes in zip(batch.column(0), batch.column(1)):
-                    if lang.as_py() in shared.value:
-                        trie, keys = shared.value[lang.as_py()]
-                        phrases, after, n = followers(trie, np.frombuffer(codes.as_buffer(), np.uint64), tries == 1)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(keys[phrases]), pa.array(after.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "code", "n"]
-                        )
+            for lang, codes in _together(batches):
+                if lang in shared.value:
+                    trie, keys = shared.value[lang]
+                    phrases, after, n = followers(trie, codes, tries == 1)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys[phrases]), pa.array(after.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "code", "n"]
+                    )
 
         found = texts.mapInArrow(count, "key bigint, code bigint, n bigint")
         counted = found if counted is None else counted.union(found)
@@ -221,12 +247,9 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, per_trie: int =
     """
     rows = stored(coded_texts(docs), "phrase_texts")
     texts = rows.where("codes IS NOT NULL").select("lang", "codes")
-    each = rows.where("codes IS NULL").select("lang", F.inline(F.arrays_zip("words", "hashes", "counts")))
-    counts = stored(
-        each.groupBy("lang", "hashes").agg(F.sum("counts").alias("a"), F.min("words").alias("word")), "phrase_words"
-    )
+    counts = stored(rows.where("codes IS NULL").groupBy("lang", "hash", "word").agg(F.sum("n").alias("a")), "phrase_words")
     totals = counts.groupBy("lang").agg(F.sum("a").alias("n"))
-    words = counts.where(F.col("a") >= least).select("lang", F.col("word").cast("string").alias("phrase"), F.array("hashes").alias("codes"), "a")
+    words = counts.where(F.col("a") >= least).select("lang", F.col("word").cast("string").alias("phrase"), F.array("hash").alias("codes"), "a")
     words = level = found = stored(words, "phrases_1")
     for length in range(2, LONGEST_PHRASE + 1):
         level = stored(_longer(texts, level, words, least, per_trie), f"phrases_{length}")
