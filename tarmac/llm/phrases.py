@@ -142,20 +142,21 @@ class Trie:
     def _room_for(self, after: np.ndarray, lowest: int) -> int:
         """The lowest base at which all successors fall on free places."""
         start = max(getattr(self, "_from", lowest), lowest)
+        tried = max(100_000 // len(after), 8)
         while True:
-            if start + 1024 + int(after[-1]) >= len(self.base):
-                more = len(self.base) // 2 + 1024 + int(after[-1])
+            if start + tried + int(after[-1]) >= len(self.base):
+                more = len(self.base) // 2 + tried + int(after[-1])
                 self.base = np.r_[self.base, np.zeros(more, np.int32)]
                 self.parent = np.r_[self.parent, np.full(more, -1, np.int32)]
             # The first successor must lie behind the root's.
-            bases = np.arange(start, start + 1024) - int(after[0])
+            bases = np.arange(start, start + tried) - int(after[0])
             free = (self.parent[bases[:, None] + after[None, :]] == -1).all(axis=1)
             if free.any():
                 found = int(free.argmax())
                 if len(after) == 1:
                     self._from = start + found + 1
                 return int(bases[found])
-            start += 1024
+            start += tried
 
     def accepted(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions at which a phrase starts, and which one."""
@@ -211,11 +212,15 @@ def _longer(texts: DataFrame, level: DataFrame, words: DataFrame, least: int, pe
     tries = -(-level.count() // per_trie)
     for part in range(tries):
         # A bounded number of phrases, as the number of tries grows with the level.
-        mine = level.where(F.pmod(F.xxhash64("phrase"), F.lit(tries)) == part).select("lang", F.xxhash64("lang", "phrase").alias("key"), "codes").toPandas()
-        held = {
-            lang: (Trie(np.array(rows["codes"].tolist(), np.int64).view(np.uint64)), rows["key"].to_numpy())
-            for lang, rows in mine.groupby("lang")
-        }
+        mine = level.where(F.pmod(F.xxhash64("phrase"), F.lit(tries)) == part)
+        mine = mine.select("lang", F.xxhash64("lang", "phrase").alias("key"), "codes").toArrow().combine_chunks()
+        if len(mine) == 0:
+            continue
+        codes = mine["codes"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(mine), -1)
+        langs, keys, held = mine["lang"].to_numpy(), mine["key"].to_numpy(), {}
+        for lang in set(langs):
+            rows = np.flatnonzero(langs == lang)
+            held[lang] = (Trie(codes[rows]), keys[rows])
         shared = spark.sparkContext.broadcast(held)
 
         def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
