@@ -64,9 +64,9 @@ class TokenLengths(dict):
 
     def of(self, text: str) -> int:
         found = pretokens(text)
-        new = set(found).difference(self)
+        new = [p for p in set(found) if p not in self]
         if new:
-            self.learn(list(new))
+            self.learn(new)
         total = sum(map(self.__getitem__, found))
         for long in new:
             if len(long) > LONGEST_REMEMBERED:
