@@ -24,9 +24,8 @@ SHORT_FORMS = [
     *(("bsd", f"{n} clause bsd") for n in ("0", "2", "3", "4", "two", "three", "four")),
     ("mit", "mit licence"),
     ("mit", "mit licensed"),
-    ("mit", "under mit"),
     ("apache", "apache licence"),
-    ("apache", "apache 2 0"),
+    *(("apache", name) for name in ("under apache 2 0", "apache 2 0 license", "apache 2 0 licence", "apache 2 0 licensed")),
     ("apache", "apache licensed"),
     ("mpl", "mozilla public license"),
     ("mpl", "mozilla public licence"),
@@ -41,7 +40,8 @@ SHORT_FORMS = [
     ("agpl", "affero general public license"),
     *(("agpl", name) for name in ("gnu agpl", "under the agpl", "agpl license", "agpl v3", "agpl 3 0", "under agplv3")),
     ("epl", "eclipse public license"),
-    *(("epl", f"epl {n}") for n in ("1 0", "2 0")),
+    *(("epl", name) for name in ("epl license", "epl licence", "under the epl", "epl v1", "epl v2")),
+    *(("epl", f"epl {n} license") for n in ("1 0", "2 0")),
     ("cddl", "common development and distribution license"),
     ("eupl", "european union public licence"),
     ("isc", "isc license"),

@@ -66,3 +66,12 @@ def test_repeated_or_misplaced_parts_do_not_make_a_notice(spark):
     texts = {1: "free of charge to " * 40, 2: backwards, 3: "free of charge to " * 3 + licences.PARAGRAPHS[0][1]}
     labels = {r["doc_id"]: {p["label"] for p in r["places"]} for r in licences.licence_spans(corpus(spark, texts)).collect()}
     assert labels == {1: set(), 2: set(), 3: {"mit"}}
+
+
+def test_names_of_licences_in_ordinary_sentences(spark):
+    texts = {
+        1: "Arsenal won the EPL 2-0", 2: "She studied under MIT professor Smith", 3: "An Apache 2.0.55 server answered",
+        4: "Licensed under Apache 2.0", 5: "the EPL 2.0 license", 6: "is MIT licensed",
+    }
+    labels = {r["doc_id"]: {p["label"] for p in r["places"]} for r in licences.licence_spans(corpus(spark, texts)).collect()}
+    assert labels == {1: set(), 2: set(), 3: set(), 4: {"apache"}, 5: {"epl"}, 6: {"mit"}}
