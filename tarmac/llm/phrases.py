@@ -34,8 +34,8 @@ POSITIONS_PER_ROW = 1_000
 ROWS_AT_ONCE = 500
 
 # Text positions whose states advance together, and distinct words a task counts at a time.
-POSITIONS_AT_ONCE = 1_000_000
-COUNTED_AT_ONCE = 200_000
+POSITIONS_AT_ONCE = 200_000
+COUNTED_AT_ONCE = 80_000
 
 # A phrase does not reach over these characters; any other run without blanks is a word.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -114,7 +114,8 @@ class Trie:
         symbols = np.searchsorted(self.words, phrases) + 1
         order = np.lexsort(symbols.T[::-1])
         symbols = symbols[order]
-        room = 2 * symbols.size + 2 * len(self.words) + 16
+        room = 4 * symbols.size + 3 * len(self.words) + 64
+        self.tries, self.failed = np.random.default_rng(0), 0
         self.base, self.parent = np.zeros(room, np.int32), np.full(room, -1, np.int32)
         # The root is state 0; its successors lie at their own symbols.
         states = np.zeros(len(symbols), np.int32)
@@ -128,35 +129,45 @@ class Trie:
             else:
                 starts = np.flatnonzero(np.r_[True, states[firsts][1:] != states[firsts][:-1]])
                 groups = np.split(symbols[firsts, level], starts[1:])
+                parents = states[firsts[starts]]
                 # States with many successors are placed first, while there is room.
-                for i in sorted(range(len(groups)), key=lambda i: -len(groups[i])):
-                    state, after = states[firsts[starts[i]]], groups[i]
-                    base = self._room_for(after, lowest)
-                    self.base[state] = base
-                    self.parent[base + after] = state
+                many = [i for i in range(len(groups)) if len(groups[i]) > 1]
+                for i in sorted(many, key=lambda i: -len(groups[i])):
+                    base = self._room_for(groups[i], lowest)
+                    self.base[parents[i]] = base
+                    self.parent[base + groups[i]] = parents[i]
+                # A single successor fits on any free place.
+                lone = np.array([i for i in range(len(groups)) if len(groups[i]) == 1], np.int64)
+                self._grow(len(lone))
+                free = np.flatnonzero(self.parent[lowest:] == -1)[: len(lone)] + lowest
+                self.base[parents[lone]] = free - np.array([groups[i][0] for i in lone], np.int64)
+                self.parent[free] = parents[lone]
             states = (self.base[states] + symbols[:, level]).astype(np.int32)
         # Which phrase a last state stands for.
         self.phrase = np.full(len(self.base), -1, np.int32)
         self.phrase[states] = order
 
+    def _grow(self, more: int) -> None:
+        self.base = np.r_[self.base, np.zeros(more, np.int32)]
+        self.parent = np.r_[self.parent, np.full(more, -1, np.int32)]
+
     def _room_for(self, after: np.ndarray, lowest: int) -> int:
-        """The lowest base at which all successors fall on free places."""
-        start = max(getattr(self, "_from", lowest), lowest)
-        tried = max(100_000 // len(after), 8)
+        """A base at which all successors fall on free places, behind those of the root.
+
+        Places are tried at random: most of the table is free, so few tries are needed.
+        """
         while True:
-            if start + tried + int(after[-1]) >= len(self.base):
-                more = len(self.base) // 2 + tried + int(after[-1])
-                self.base = np.r_[self.base, np.zeros(more, np.int32)]
-                self.parent = np.r_[self.parent, np.full(more, -1, np.int32)]
-            # The first successor must lie behind the root's.
-            bases = np.arange(start, start + tried) - int(after[0])
-            free = (self.parent[bases[:, None] + after[None, :]] == -1).all(axis=1)
-            if free.any():
-                found = int(free.argmax())
-                if len(after) == 1:
-                    self._from = start + found + 1
-                return int(bases[found])
-            start += tried
+            bases = self.tries.integers(lowest, len(self.base) - int(after[-1]), 64)
+            for word in after:
+                bases = bases[self.parent[bases + word] == -1]
+                if not len(bases):
+                    break
+            else:
+                return int(bases[0])
+            self.failed += 1
+            if self.failed > len(self.base) // 64:
+                self.failed = 0
+                self._grow(len(self.base) // 2)
 
     def accepted(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions at which a phrase starts, and which one."""
