@@ -45,6 +45,11 @@ TOKEN = re.compile(b"[" + BREAKS + b"]|[^ \t" + BREAKS + b"]+")
 class Codes(WordHashes):
     """The hash of each word; 0 stands for a place that no phrase reaches over."""
 
+    def of(self, words: list[bytes]) -> np.ndarray:
+        if len(self) > COUNTED_AT_ONCE:
+            self.clear()
+        return super().of(words)
+
     def __missing__(self, word: bytes) -> int:
         if len(word) == 1 and word in BREAKS:
             self[word] = 0
@@ -219,7 +224,7 @@ def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarr
 
 def _longer(texts: DataFrame, level: DataFrame, words: DataFrame, least: int, per_trie: int) -> DataFrame:
     """The frequent phrases one word longer than those of ``level``: lang, phrase, codes, a."""
-    spark, counted = texts.sparkSession, None
+    spark, counted, sent = texts.sparkSession, None, []
     tries = -(-level.count() // per_trie)
     for part in range(tries):
         # A bounded number of phrases, as the number of tries grows with the level.
@@ -233,6 +238,7 @@ def _longer(texts: DataFrame, level: DataFrame, words: DataFrame, least: int, pe
             rows = np.flatnonzero(langs == lang)
             held[lang] = (Trie(codes[rows]), keys[rows])
         shared = spark.sparkContext.broadcast(held)
+        sent.append(shared)
 
         def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for lang, codes in _together(batches):
@@ -250,9 +256,12 @@ def _longer(texts: DataFrame, level: DataFrame, words: DataFrame, least: int, pe
     frequent = counted.groupBy("key", "code").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
     before = level.select(F.xxhash64("lang", "phrase").alias("key"), "lang", "phrase", "codes")
     last = words.select("lang", F.col("phrase").alias("word"), F.col("codes")[0].alias("code"))
-    return frequent.join(before, "key").join(last, ["lang", "code"]).select(
+    longer = stored(frequent.join(before, "key").join(last, ["lang", "code"]).select(
         "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), F.concat("codes", F.array("code")).alias("codes"), "a"
-    )
+    ), "phrases")
+    for shared in sent:
+        shared.unpersist()
+    return longer
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, per_trie: int = PHRASES_PER_TRIE) -> tuple[DataFrame, DataFrame]:
@@ -266,9 +275,9 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, per_trie: int =
     counts = stored(rows.where("codes IS NULL").groupBy("lang", "hash", "word").agg(F.sum("n").alias("a")), "phrase_words")
     totals = counts.groupBy("lang").agg(F.sum("a").alias("n"))
     words = counts.where(F.col("a") >= least).select("lang", F.col("word").cast("string").alias("phrase"), F.array("hash").alias("codes"), "a")
-    words = level = found = stored(words, "phrases_1")
-    for length in range(2, LONGEST_PHRASE + 1):
-        level = stored(_longer(texts, level, words, least, per_trie), f"phrases_{length}")
+    words = level = found = stored(words, "phrases")
+    for _ in range(2, LONGEST_PHRASE + 1):
+        level = _longer(texts, level, words, least, per_trie)
         found = found.union(level)
     return found, totals
 
