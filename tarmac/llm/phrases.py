@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -264,6 +265,18 @@ def _longer(texts: DataFrame, level: DataFrame, words: DataFrame, least: int, pe
     return longer
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Rows reach Python a thousand at a time meanwhile, as each holds a text."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1000")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, per_trie: int = PHRASES_PER_TRIE) -> tuple[DataFrame, DataFrame]:
     """All words and phrases of up to four words that occur ``least`` times in a language, and its word count.
 
@@ -293,7 +306,8 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = PHRASES_P
     of the language) and score.  Null texts are empty, a null language is ``und``; repeated rows
     count each time, other columns are ignored.
     """
-    found, totals = frequent_phrases(docs, least, per_trie)
+    with _small_batches(docs.sparkSession):
+        found, totals = frequent_phrases(docs, least, per_trie)
     split = F.split("phrase", " ", -1)
     phrases = found.select("lang", "phrase", "a", split.alias("w"), F.size(split).alias("size")).where("size > 1")
     part = lambda first, length: F.array_join(F.slice("w", first, length), " ")
