@@ -25,14 +25,15 @@ from tarmac.llm.common import documents, stored
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 EM_ROUNDS = 50
-# The rules are written to strike good texts this rarely.  The estimates are held to it; otherwise two
-# rules that fire together would define what is bad, and every other kind of junk would pass for a false alarm.
-MAX_FALSE_ALARM = 0.005
+
+# What prose seldom has: signs alone between blanks, the same sign twice in a row, words in capitals.
+ODDITIES = r"(?<![^ \t-\r])[^\p{L}\p{N} \t-\r]+(?![^ \t-\r])|([!?#*$%&|<>=~^])\1|(?<!\p{L})\p{Lu}{3,}(?!\p{L})"
 
 # Each rule: a ratio of two measures, the ratio up to which it votes good, and the one from which it
 # votes bad; in between, or when the text has nothing to measure, it abstains.
 RULES = {
     "symbols": ("n_symbols", "n_words", 0.05, 0.2),
+    "oddities": ("n_oddities", "n_words", 0.03, 0.15),
     "capitals": ("n_capitals", "word_chars", 0.15, 0.3),
     "repeats": ("n_repeat_words", "n_words", 0.05, 0.3),
     "echoes": ("n_echoes", "n_words", 0.05, 0.2),
@@ -66,11 +67,13 @@ def measured(docs: DataFrame) -> DataFrame:
     df = df.select(
         "doc_id",
         F.regexp_replace("text", "[^A-Z#*$%&|<>]+", "").alias("marks"),
+        F.regexp_count("text", F.lit(ODDITIES)).cast("long").alias("n_oddities"),
         F.when(F.col("trimmed") != "", F.split("trimmed", r"[ \t-\r]+")).otherwise(F.array().cast("array<string>")).alias("words"),
         F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^ \t-\r]")).alias("lines"),
     )
     df = df.select(
         "doc_id",
+        "n_oddities",
         F.char_length(F.regexp_replace("marks", "[A-Z]+", "")).cast("long").alias("n_symbols"),
         F.char_length(F.regexp_replace("marks", "[^A-Z]+", "")).cast("long").alias("n_capitals"),
         F.char_length(F.concat_ws("", "words")).cast("long").alias("word_chars"),
@@ -78,7 +81,7 @@ def measured(docs: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("run"),
     )
-    passed = ["doc_id", "n_symbols", "n_capitals", "word_chars", "n_lines", "n_dup_lines"]
+    passed = ["doc_id", "n_oddities", "n_symbols", "n_capitals", "word_chars", "n_lines", "n_dup_lines"]
     echoes = F.filter("run", lambda h, i: h == F.get(F.col("run"), i + 1))
     df = df.select(*passed, F.size("run").cast("long").alias("n_words"), F.size(echoes).cast("long").alias("n_echoes"), "run")
     passed += ["n_words", "n_echoes"]
@@ -128,7 +131,7 @@ def fit(counts: dict[tuple[bool | None, ...], int]) -> tuple[float, list[tuple[f
                         all_votes[rule][side] += share
                         bad_votes[rule][side] += share * vote
         good = weight[0] / sum(weight)
-        rates = [(min(b[0] / a[0], MAX_FALSE_ALARM), b[1] / a[1]) for a, b in zip(all_votes, bad_votes)]
+        rates = [(b[0] / a[0], b[1] / a[1]) for a, b in zip(all_votes, bad_votes)]
     return good, rates
 
 
