@@ -63,8 +63,9 @@ class ChunkIds(dict):
     def of(self, text: str) -> bytes:
         if len(self) > REMEMBERED_CHUNKS:
             self.clear()
-        if unicodedata.is_normalized("NFC", text):
-            # What the tokenizer does to each character anyway; it knows no final sigma.
+        if "\u0130" not in text and unicodedata.is_normalized("NFC", text):
+            # What the tokenizer does to each character anyway; it knows no final sigma.  Lower-casing a
+            # dotted capital I leaves a combining dot, whose order among other marks is settled before.
             text = text.replace("\u03a3", "\u03c3").lower()
         return b"".join(map(self.__getitem__, text.split(" ")))
 

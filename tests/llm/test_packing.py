@@ -19,7 +19,7 @@ def made_up_texts() -> dict:
     texts = {i: " ".join(word() for _ in range(rng.randrange(1, 900))) for i in range(1, 80)}
     texts |= {
         100: None, 101: "", 102: " ", 103: "ΑΣ ΣΑ. Σ", 104: "é ́x İİ", 105: "  a\n\n b c\x1cd  ",
-        106: "it's THE'S ab., x.,y 12,5. <|endoftext|> 中文.", 107: "x " * 20_000, 108: "long" * 5_000,
+        106: "it's THE'S ab., x.,y 12,5. <|endoftext|> 中文.", 107: "x " * 20_000, 109: "İ\u0323 aİ\u0327b İ\u0301", 110: "İSTANBUL Σİ", 108: "long" * 5_000,
     }
     return texts
 
