@@ -213,13 +213,21 @@ def near_copy_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFram
     described = stored(_described(docs, n, percent), "near_copies_sets")
     known = described.filter("doc_id IS NOT NULL AND set_key IS NOT NULL")
     classes = stored(known.groupBy("set_key").agg(F.min("doc_id").alias("stands")), "near_copies_classes")
-    first = classes.select("set_key", F.col("stands").alias("doc_id"))
-    signed = known.join(first, ["doc_id", "set_key"], "left_semi").select("doc_id", "n_shingles", F.explode("signatures").alias("signature"))
-    signed = stored(signed, "near_copies_signatures")
-    shared = signed.groupBy("signature").agg(F.min("doc_id").alias("grp"), F.max("doc_id").alias("last")).filter("grp < last").drop("last")
-    # Written first, so that both sides of the join are shuffled and a signature of very many documents can be split.
-    shared = stored(shared, "near_copies_shared")
-    groups = stored(signed.join(shared, "signature").groupBy("grp", "doc_id").agg(F.max("n_shingles").alias("n_shingles")), "near_copies_groups")
+    signed = known.select("doc_id", F.explode("signatures").alias("signature"))
+    # Nearly every signature occurs once.  They are counted without anything beside them, and only those of
+    # several documents go on.  Written first, so that both sides of the join are shuffled and a signature of
+    # very many documents can be split.
+    repeated = stored(signed.groupBy("signature").count().filter("count > 1").select("signature"), "near_copies_repeated")
+    shared = stored(signed.join(repeated.hint("merge"), "signature"), "near_copies_shared")
+    labels = shared.groupBy("signature").agg(F.min("doc_id").alias("grp"), F.max("doc_id").alias("last")).filter("grp < last").drop("last")
+    labels = stored(labels, "near_copies_labels")
+    members = stored(shared.join(labels.hint("merge"), "signature").select("grp", "doc_id").distinct(), "near_copies_members")
+    # Of equal sets one is compared.
+    first = known.join(classes.withColumnRenamed("stands", "doc_id").hint("merge"), ["doc_id", "set_key"], "left_semi")
+    first = stored(first.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), "near_copies_first")
+    groups = members.join(first.hint("merge"), "doc_id")
+    several = groups.groupBy("grp").agg(F.count("*").alias("size")).filter("size > 1").select("grp")
+    groups = stored(groups.join(several, "grp", "left_semi").select("grp", "doc_id", "n_shingles"), "near_copies_groups")
     links = _group_links(docs.filter("doc_id IS NOT NULL"), groups, n, percent)
     # A repeated id can stand for one text and be a copy of another.
     links = links.union(known.join(classes, "set_key").filter("doc_id <> stands").select("stands", "doc_id"))
