@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.common import documents, stored
-from tarmac.sources.workdir import checkpoint_root
 
 SHARDS = 16
-CELL_ROWS = 1_000_000  # a shard is exchanged and ordered in cells of at most this many rows
+# A shard is exchanged and ordered in cells of at most this many rows and about this many bytes, as stored.
+CELL_ROWS, CELL_BYTES = 1_000_000, 64 << 20
 
 
 def hypergeometric(rng: np.random.Generator, good: int, bad: int, drawn: int) -> int:
@@ -80,45 +81,52 @@ def sharded(rows: DataFrame, shards: int = SHARDS, seed: int = 1) -> DataFrame:
     """All rows and columns as given, with shard (0 .. shards-1) and slot (0, 1, .. within the shard).
 
     Shard sizes differ by one row at most.  Nulls and repeated rows are rows like any other.
+    Columns named shard or slot are replaced.
     """
-    spark = rows.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    # Partitions and the order in them must be the same when the rows are counted and when they are dealt.
-    rows = rows.checkpoint()
-    counted = {r[0]: r[1] for r in rows.groupBy(F.spark_partition_id().alias("p")).count().collect()}
-    sizes = np.array([counted.get(p, 0) for p in range(max(counted, default=0) + 1)], np.int64)
+    names = [c for c in rows.columns if c.lower() not in ("shard", "slot")]
+    # Written first: a row then has a fixed place, its file and its number there, however tasks share the files.
+    # The files are the partitions of the method.
+    held = stored(rows.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("__given")), "sharding_rows")
+    file = F.element_at(F.split("_metadata.file_path", "/"), -1)
+    counted = sorted(tuple(r) for r in held.groupBy(file).agg(F.count("*"), F.max("_metadata.file_size")).collect())
+    sizes = np.array([n for _, n, _ in counted], np.int64)
+    numbers = {name: i for i, (name, _, _) in enumerate(counted)}
+    by_bytes = -(-sum(b for _, _, b in counted) // (shards * CELL_BYTES))
     cells = [  # (rows, shard, first slot)
         (size, shard, start)
         for shard, of_shard in enumerate(even_parts(int(sizes.sum()), shards))
-        for parts in [even_parts(of_shard, max(1, -(-of_shard // CELL_ROWS)))]
+        for parts in [even_parts(of_shard, max(1, by_bytes, -(-of_shard // CELL_ROWS)))]
         for size, start in zip(parts, np.cumsum([0, *parts]).tolist())
     ]
-    names = rows.columns
     extra = {"__cell": "int", "shard": "int", "__first": "bigint", "__order": "bigint", "__partition": "int", "__row": "bigint"}
-    held = rows.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("__given"), F.spark_partition_id().alias("__partition"))
     shard_of, first_of = np.array([c[1] for c in cells], np.int32), np.array([c[2] for c in cells], np.int64)
 
+    def dealt(partition: int) -> tuple[np.ndarray, np.ndarray]:
+        """The cell of every row of a partition, and its random order there."""
+        rng = np.random.default_rng([seed, partition])
+        targets = np.repeat(np.arange(len(cells), dtype=np.int32), matrix_row(sizes, [c[0] for c in cells], partition, seed))
+        rng.shuffle(targets)
+        return targets, rng.integers(0, 1 << 63, len(targets), np.int64)
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        targets = None
-        done = 0
+        current, targets, order = None, None, None
         for batch in batches:
-            n = batch.num_rows
-            if n and targets is None:
-                partition = batch.column(1)[0].as_py()
-                rng = np.random.default_rng([seed, partition])
-                targets = np.repeat(np.arange(len(cells), dtype=np.int32), matrix_row(sizes, [c[0] for c in cells], partition, seed))
-                rng.shuffle(targets)
-            if n:
-                to = targets[done : done + n]
-                order = rng.integers(0, 1 << 63, n, np.int64)
-                columns = [to, shard_of[to], first_of[to], order, batch.column(1), np.arange(done, done + n)]
-                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], names=["__given", *extra])
-                done += n
-
-    schema = held.select("__given").withColumns({k: F.lit(None).cast(v) for k, v in extra.items()}).schema
+            files, places = batch.column(1).to_pylist(), batch.column(2).to_numpy()
+            start = 0
+            for name, same in groupby(files):
+                end = start + len(list(same))
+                if name != current:
+                    current, (targets, order) = name, dealt(numbers[name])
+                at = places[start:end]
+                to = targets[at]
+                columns = [to, shard_of[to], first_of[to], order[at], np.full(end - start, numbers[name], np.int32), at]
+                yield pa.RecordBatch.from_arrays([batch.column(0)[start:end], *map(pa.array, columns)], names=["__given", *extra])
+                start = end
+
+    schema = held.withColumns({k: F.lit(None).cast(v) for k, v in extra.items()}).schema
     within = Window.partitionBy("__cell").orderBy("__order", "__partition", "__row")
-    return held.mapInArrow(deal, schema).select(
+    placed = held.select("__given", file.alias("file"), F.col("_metadata.row_index").alias("row"))
+    return placed.mapInArrow(deal, schema).select(
         "__given", "shard", (F.col("__first") + F.row_number().over(within) - 1).cast("bigint").alias("slot")
     ).select(*(F.col(f"__given.`{c}`") for c in names), "shard", "slot")
 

@@ -28,6 +28,13 @@ def test_few_rows_and_none(spark):
     assert {(r["shard"], r["slot"]) for r in sharding.sharded(corpus(spark, {1: "a", 2: None})).collect()} == {(0, 0), (1, 0)}
 
 
+def test_given_places_are_replaced(spark):
+    docs = corpus(spark, [(1, "a"), (1, "a"), (None, None)]).withColumnRenamed("lang", "shard").withColumnRenamed("source", "slot")
+    got = sharding.sharded(docs.withColumn("__cell", F.lit("x")), 2)
+    assert got.columns == ["doc_id", "text", "n_chars", "__cell", "shard", "slot"]
+    assert sorted((r["shard"], r["slot"]) for r in got.collect()) == [(0, 0), (0, 1), (1, 0)]
+
+
 def test_matrix_rows_fit_together_and_follow_the_law():
     sizes, columns = np.array([5, 0, 3, 8]), [6, 6, 4]
     first = Counter()
