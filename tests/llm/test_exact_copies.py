@@ -19,9 +19,9 @@ def test_verdicts_match_sql(spark, scratch_dir):
 
 def test_later_deliveries_meet_the_index(spark):
     index = exact_copies.new_index(spark)
-    first = {r["doc_id"]: r for r in exact_copies.take_in(corpus(spark, {1: "a", 2: "A", 3: "b"}), index).collect()}
+    first = {r["doc_id"]: r for r in exact_copies.take_in(exact_copies.digested(corpus(spark, {1: "a", 2: "A", 3: "b"})), index).collect()}
     assert [i for i, r in first.items() if r["kept"]] == [2, 3] or {i for i, r in first.items() if r["kept"]} == {2, 3}
-    second = {r["doc_id"]: r for r in exact_copies.take_in(corpus(spark, {2: "a", 9: "B", 10: "c"}), index).collect()}
+    second = {r["doc_id"]: r for r in exact_copies.take_in(exact_copies.digested(corpus(spark, {2: "a", 9: "B", 10: "c"})), index).collect()}
     assert {i: (r["keep_id"], r["kept"]) for i, r in second.items()} == {2: (2, False), 9: (3, False), 10: (10, True)}
     assert spark.table(index).count() == 3
 
@@ -32,3 +32,19 @@ def test_rows_that_stay_keep_their_columns(spark):
     assert kept.columns == docs.columns
     assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == [(2, "a"), (3, None), (None, "n")]
     assert exact_copies.without_copies(corpus(spark, {}), exact_copies.new_index(spark)).count() == 0
+
+
+def test_a_delivery_taken_in_again_is_judged_the_same(spark):
+    index, docs = exact_copies.new_index(spark), corpus(spark, {1: "a", 2: "A", 3: "b"})
+    exact_copies.take_in(exact_copies.digested(corpus(spark, {9: "b"})), index, "monday")
+    first, again = (sorted(r["doc_id"] for r in exact_copies.without_copies(docs, index, "tuesday").collect()) for _ in range(2))
+    assert first == again == [2]
+    assert spark.table(index).count() == 2
+
+
+def test_no_index_is_left_behind(spark):
+    before = {t.name for t in spark.catalog.listTables()}
+    assert exact_copies.copies(corpus(spark, TEXTS)).count() == len(TEXTS)
+    assert exact_copies.copies(corpus(spark, {})).count() == 0
+    assert exact_copies.without_copies(corpus(spark, TEXTS)).count() == 6
+    assert {t.name for t in spark.catalog.listTables()} == before
