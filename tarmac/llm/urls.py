@@ -7,6 +7,10 @@ longer to shorter contexts.  Any other URL is judged by the mean difference of t
 log-likelihoods per character, against a threshold midway (in standard deviations)
 between allowed and blocked training URLs.
 
+A model knows the URLs it was trained on too well to tell how it will score others.  So the
+training URLs are split in two halves with models of their own; each is scored by those of
+the other half, and all other URLs by the mean of both.
+
 The models know every character as it is and grow with the URLs, so they are shuffled to
 the URLs they judge, one row for each run of characters.  A null URL, or one
 without ``://``, has an empty host and path; where nothing speaks against it, a URL is allowed.
@@ -28,6 +32,7 @@ RULES = {
     "com/fr/": "allow",
     "com/de/": "block",
 }
+SIDES = ("allow_0", "block_0", "allow_1", "block_1")  # the training URLs by verdict and half
 GRAM = 6  # a character and the five before it
 START, END = "\u0002", "\u0003"  # the edges of a URL, as characters that URLs do not have
 
@@ -53,39 +58,43 @@ def deciding_rule(host: Column, path: Column, rules: dict[str, str] = RULES) ->
 
 
 def _grams(parts: DataFrame) -> DataFrame:
-    """row, ruled and gram, for every character of host and path and for their end."""
+    """row, side and gram, for every character of host and path and for their end."""
     text = F.concat("host", "path")
     whole = F.concat(F.lit(START * (GRAM - 1)), ascii_lower(text), F.lit(END))
     joined = lambda left, right, skip: F.zip_with(
         F.slice(left, F.lit(1), F.size(right) - skip), F.slice(right, F.lit(skip + 1), F.size(right) - skip), lambda a, b: F.concat(a, b)
     )
-    runs = parts.filter(text != "").select("row", "ruled", F.split(whole, "").alias("one"))
-    runs = runs.select("row", "ruled", joined(F.col("one"), F.col("one"), 1).alias("two"))
-    runs = runs.select("row", "ruled", "two", joined(F.col("two"), F.col("two"), 2).alias("four"))
-    return runs.select("row", "ruled", F.explode(joined(F.col("four"), F.col("two"), 4)).alias("gram"))
+    runs = parts.filter(text != "").select("row", "side", F.split(whole, "").alias("one"))
+    runs = runs.select("row", "side", joined(F.col("one"), F.col("one"), 1).alias("two"))
+    runs = runs.select("row", "side", "two", joined(F.col("two"), F.col("two"), 2).alias("four"))
+    return runs.select("row", "side", F.explode(joined(F.col("four"), F.col("two"), 4)).alias("gram"))
 
 
 def _log_ratios(grams: DataFrame) -> DataFrame:
-    """(gram, ratio): log P(last character | those before) under the allowed model less that under the blocked one.
+    """(gram, ratio_0, ratio_1): log P(last character | those before) under a half's allowed model less its blocked one.
 
-    ``grams`` has gram, allow and block: how often each occurs in the training URLs of each
-    class, 0 where it occurs in other URLs only.
+    ``grams`` has gram and SIDES: how often each occurs in the training URLs of each side, 0
+    where it occurs in other URLs only.
     """
-    sides = ("allow", "block")
-    ending = lambda size: grams.groupBy(F.substring("gram", GRAM - size + 1, size).alias("gram")).agg(*(F.sum(s).alias(s) for s in sides))
+    # The larger class counts for no more than the smaller; otherwise its model is surer of itself, and anything
+    # new to both would look like the smaller class.
+    weights = grams.agg(*(F.sum(s).alias(s) for s in SIDES)).first().asDict()
+    least = min((n for n in weights.values() if n), default=0)
+    grams = grams.withColumns({s: F.col(s) * (least / n if n else 0.0) for s, n in weights.items()})
+    ending = lambda size: grams.groupBy(F.substring("gram", GRAM - size + 1, size).alias("gram")).agg(*(F.sum(s).alias(s) for s in SIDES))
     characters = ending(1)
-    totals = characters.agg(*(F.sum(s).alias(s) for s in sides), F.count("*").alias("kinds")).first()
-    model = characters.select("gram", *(((F.col(s) + 1) / ((totals[s] or 0) + totals["kinds"] + 1)).alias(f"p_{s}") for s in sides))
+    totals = characters.agg(*(F.sum(s).alias(s) for s in SIDES), F.count("*").alias("kinds")).first()
+    model = characters.select("gram", *(((F.col(s) + 1) / ((totals[s] or 0) + totals["kinds"] + 1)).alias(f"p_{s}") for s in SIDES))
     for size in range(2, GRAM + 1):
         context = Window.partitionBy("context")
         counts = ending(size).withColumns({"context": F.substring("gram", 1, size - 1), "shorter": F.substring("gram", 2, size - 1)})
-        for s in sides:
+        for s in SIDES:
             followers = F.sum((F.col(s) > 0).cast("int")).over(context) + 1
             counts = counts.withColumns({f"seen_{s}": F.sum(s).over(context), f"followers_{s}": followers})
         joined = counts.join(model.withColumnRenamed("gram", "shorter").hint("merge"), "shorter")
         smoothed = lambda s: (F.col(s) + F.col(f"followers_{s}") * F.col(f"p_{s}")) / (F.col(f"seen_{s}") + F.col(f"followers_{s}"))
-        model = joined.select("gram", *(smoothed(s).alias(f"p_{s}") for s in sides))
-    return model.select("gram", (F.log("p_allow") - F.log("p_block")).alias("ratio"))
+        model = joined.select("gram", *(smoothed(s).alias(f"p_{s}") for s in SIDES))
+    return model.select("gram", *((F.log(f"p_allow_{h}") - F.log(f"p_block_{h}")).alias(f"ratio_{h}") for h in (0, 1)))
 
 
 def judged_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
@@ -93,15 +102,16 @@ def judged_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     parts = parts.withColumn("rule", deciding_rule(F.col("host"), F.col("path"), rules))
     ruled = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair))[F.col("rule")]
+    side = F.concat(ruled, F.lit("_"), F.pmod(F.xxhash64("host", "path"), F.lit(2)))
     # Numbered once and written, so that rows which repeat each other stay apart.
-    parts = stored(parts.withColumns({"ruled": ruled, "row": F.monotonically_increasing_id()}), "urls_parts")
+    parts = stored(parts.withColumns({"ruled": ruled, "side": side, "row": F.monotonically_increasing_id()}), "urls_parts")
     grams = _grams(parts)
-    counts = grams.groupBy("gram").agg(
-        F.count(F.when(F.col("ruled") == "allow", 1)).alias("allow"), F.count(F.when(F.col("ruled") == "block", 1)).alias("block")
-    )
+    counts = grams.groupBy("gram").agg(*(F.count(F.when(F.col("side") == s, 1)).alias(s) for s in SIDES))
     ratios = stored(_log_ratios(stored(counts, "urls_counts")), "urls_model")
+    unseen = F.when(F.col("side").endswith("_0"), F.col("ratio_1")).when(F.col("side").endswith("_1"), F.col("ratio_0"))
+    ratio = F.coalesce(unseen, (F.col("ratio_0") + F.col("ratio_1")) / 2)
     # Both sides are shuffled, so that a gram most URLs have can be split among tasks.
-    scores = grams.select("row", "gram").join(ratios.hint("merge"), "gram").groupBy("row").agg(F.avg("ratio").alias("score"))
+    scores = grams.join(ratios.hint("merge"), "gram").groupBy("row").agg(F.avg(ratio).alias("score"))
     scored = stored(parts.join(scores.hint("merge"), "row", "left"), "urls_scores")
     sides = {
         r["ruled"]: (r["mean"], r["spread"] or 1e-9)

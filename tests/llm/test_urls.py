@@ -74,3 +74,14 @@ def test_longer_pieces_are_learnt(spark):
     # Both kinds have the same runs of three characters.
     name = lambda pieces: "-".join(rng.choice(pieces) for _ in range(10))
     assert share_told_apart(spark, lambda: name(("1ab2", "3ab4")), lambda: name(("1ab4", "3ab2"))) >= 0.97
+
+
+def test_few_blocked_urls_do_not_block_the_rest(spark):
+    rng = random.Random(4)
+    name = lambda letters: "".join(rng.choice(letters) for _ in range(8))
+    good, bad = "abcdefghijklm", "jklmnopqrstuvwxyz"
+    known = [f"http://{name(good)}.good/x" for _ in range(1_000)] + [f"http://{name(bad)}.bad/x" for _ in range(30)]
+    held_out = [f"http://{name(good)}.net/x" for _ in range(200)] + [f"http://{name(bad)}.net/x" for _ in range(200)]
+    got = {r["page_id"]: r["verdict"] for r in urls.judged_urls(pages(spark, known + held_out), {"good/": "allow", "bad/": "block"}).collect()}
+    assert sum(got[1_030 + i] == "allow" for i in range(200)) >= 170
+    assert sum(got[1_230 + i] == "block" for i in range(200)) >= 170
