@@ -16,6 +16,8 @@ from tarmac.sources.workdir import job_folder
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = UPPER.lower()
 
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Words remembered by one Python worker before it starts over; bounds its memory, not its results.
 REMEMBERED_WORDS = 500_000
 
@@ -29,11 +31,17 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """The frame written once to the shared work folder and read back.
 
     Later steps then start from files every executor can reach, so a lost executor
-    costs no recomputation of the steps before.
+    costs no recomputation of the steps before.  What was shuffled on the way is of no
+    more use then, and Spark removes it at once instead of when the driver collects garbage.
     """
     spark = df.sparkSession
     path = job_folder(spark, job)
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(CLEAN_SHUFFLES)
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
