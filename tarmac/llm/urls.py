@@ -28,7 +28,7 @@ from tarmac.sources.tables import read_table
 RULES = {
     "org/": "allow",
     "example.org/es/": "block",
-    "example.org/en/1": "allow",
+    "example.org/en/1": "block",
     "com/fr/": "allow",
     "com/de/": "block",
 }
