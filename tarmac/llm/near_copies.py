@@ -13,6 +13,9 @@ and the two set sizes.  The product is never formed as a whole:
 * Each group's part of the product is computed in tiles of bounded size: overlap counts
   add up over column blocks, and pairs below the bound their sizes set are discarded.
   A tile returns a spanning forest of its links, never its pairs.
+* The product is formed twice.  First every n-gram has two bytes only.  Sets never differ in
+  more of these than in their n-grams, so no linked pair is missed; documents that merely
+  have a passage in common part here.  The others, few, are compared on their whole n-grams.
 
 A document without words, or without an id, links with nothing.  Rows that repeat an id
 count as one document.
@@ -45,6 +48,11 @@ def ngram_set(words: np.ndarray, n: int) -> np.ndarray:
     return np.unique(sequence_hashes(words, min(n, len(words)) or 1))
 
 
+def sketch(grams: np.ndarray) -> np.ndarray:
+    """The distinct last two bytes of the n-grams."""
+    return np.unique(grams.astype(np.uint16))
+
+
 def size_classes(size: int, percent: int) -> Iterator[tuple[int, int]]:
     """(lower size, differences allowed) of each class a set of this size is compared in."""
     low, high = 1, 2
@@ -109,8 +117,10 @@ def _sets(batches: Iterator[pa.RecordBatch], n: int, hashes: WordHashes) -> Iter
 
 
 def _described(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, set_key (equal for equal sets) and signatures of every document."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()), ("signatures", pa.list_(pa.int64()))])
+    """doc_id, n_shingles, set_key (equal for equal sets), signatures and sketch of every document."""
+    schema = pa.schema(
+        [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()), ("signatures", pa.list_(pa.int64())), ("sketch", pa.binary())]
+    )
 
     def describe(batches):
         hashes = WordHashes()
@@ -118,23 +128,25 @@ def _described(docs: DataFrame, n: int, percent: int) -> DataFrame:
         def rows():
             for doc_id, grams in _sets(batches, n, hashes):
                 key = xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None
-                yield doc_id, len(grams), key, block_signatures(grams, percent).view(np.int64) if len(grams) else []
+                signatures = block_signatures(grams, percent).view(np.int64) if len(grams) else []
+                yield doc_id, len(grams), key, signatures, sketch(grams).tobytes()
 
         return in_batches(rows(), schema)
 
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(describe, "doc_id bigint, n_shingles bigint, set_key binary, signatures array<bigint>")
+    return rows.mapInArrow(describe, "doc_id bigint, n_shingles bigint, set_key binary, signatures array<bigint>, sketch binary")
 
 
-def tile_links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def tile_links(ids: np.ndarray, sets: list[np.ndarray], sizes: np.ndarray, side: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """A spanning forest of the linked pairs between the rows of side 0 and those of side 1.
 
-    With one side only, pairs within it are meant.
+    With one side only, pairs within it are meant.  ``sizes`` are those of the n-gram sets;
+    ``sets`` may be their sketches, and then pairs that may be linked are returned.
     """
     left = np.flatnonzero(side == 0)
     right = np.flatnonzero(side == 1) if side.any() else left
-    sizes = np.array([len(s) for s in sets])
-    rows = np.repeat(np.arange(len(sets)), sizes)
+    held = np.array([len(s) for s in sets])
+    rows = np.repeat(np.arange(len(sets)), held)
     _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = counts[columns] > 1
     rows, columns = rows[shared], columns[shared]
@@ -148,8 +160,8 @@ def tile_links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percen
         block = np.zeros((len(sets), min(COLUMN_BLOCK, int(columns[-1]) + 1 - start)), np.float32)
         block[rows[a:b], columns[a:b] - start] = 1
         overlap += block[left] @ block[right].T
-    total = sizes[left][:, None] + sizes[right][None, :]
-    linked = np.argwhere((100 + percent) * overlap.astype(np.int64) >= percent * total)
+    differing = held[left][:, None] + held[right][None, :] - 2 * overlap.astype(np.int64)
+    linked = np.argwhere((100 + percent) * differing <= (100 - percent) * (sizes[left][:, None] + sizes[right][None, :]))
     parent = list(range(len(sets)))
 
     def top(x: int) -> int:
@@ -167,8 +179,11 @@ def tile_links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percen
     return forest
 
 
-def _group_links(docs: DataFrame, groups: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links (u, v) within each candidate group of (grp, doc_id, n_shingles) rows."""
+def _group_links(groups: DataFrame, sets: DataFrame, element: str, percent: int) -> DataFrame:
+    """Links (grp, u, v) within each candidate group of (grp, doc_id, n_shingles) rows.
+
+    ``sets`` has doc_id, size and grams: integers of the type ``element``, as bytes.
+    """
     sizes = groups.groupBy("grp").agg(
         F.greatest(
             F.ceil(F.count("*") / TILE_DOCUMENTS), F.ceil(F.sum("n_shingles") / TILE_NGRAMS)
@@ -181,27 +196,31 @@ def _group_links(docs: DataFrame, groups: DataFrame, n: int, percent: int) -> Da
             F.least("part", other).alias("i"), F.greatest("part", other).alias("j"), (F.col("part") > other).cast("int").alias("side")
         ),
     )
-    schema = pa.schema([("doc_id", pa.int64()), ("grams", pa.binary())])
+    rows = placed.join(sets.hint("merge"), "doc_id").select("grp", "doc_id", "size", "grams", F.inline(tiles))
+    out = pa.schema([("grp", pa.int64()), ("u", pa.int64()), ("v", pa.int64())])
+
+    def product(tile: pa.Table) -> pa.Table:
+        columns = [np.frombuffer(g.as_buffer(), element) for g in tile.column("grams")]
+        ids, size, side = (tile.column(c).to_numpy() for c in ("doc_id", "size", "side"))
+        found = tile_links(ids, columns, size, side, percent)
+        return pa.table([[tile.column("grp")[0].as_py()] * len(found), [u for u, _ in found], [v for _, v in found]], schema=out)
+
+    return rows.groupBy("grp", "i", "j").applyInArrow(product, "grp bigint, u bigint, v bigint")
+
+
+def _whole_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
+    """doc_id, size and grams (64-bit) of the documents whose doc_id is wanted."""
+    schema = pa.schema([("doc_id", pa.int64()), ("size", pa.int64()), ("grams", pa.binary())])
 
     def to_sets(batches):
         hashes = WordHashes()
-        return in_batches(((i, s.tobytes()) for i, s in _sets(batches, n, hashes)), schema, 100)
+        return in_batches(((i, len(s), s.tobytes()) for i, s in _sets(batches, n, hashes)), schema, 100)
 
-    wanted = groups.select("doc_id").distinct().hint("merge")
-    grams = (
+    return (
         docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-        .join(wanted, "doc_id", "left_semi")
-        .mapInArrow(to_sets, "doc_id bigint, grams binary")
+        .join(wanted.hint("merge"), "doc_id", "left_semi")
+        .mapInArrow(to_sets, "doc_id bigint, size bigint, grams binary")
     )
-    rows = placed.join(grams, "doc_id").select("grp", "doc_id", "grams", F.inline(tiles))
-    out = pa.schema([("u", pa.int64()), ("v", pa.int64())])
-
-    def product(tile: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(g.as_buffer(), np.uint64) for g in tile.column("grams")]
-        found = tile_links(tile.column("doc_id").to_numpy(), sets, tile.column("side").to_numpy(), percent)
-        return pa.table([[u for u, _ in found], [v for _, v in found]], schema=out)
-
-    return rows.groupBy("grp", "i", "j").applyInArrow(product, "u bigint, v bigint")
 
 
 def near_copy_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
@@ -228,7 +247,12 @@ def near_copy_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFram
     groups = members.join(first.hint("merge"), "doc_id")
     several = groups.groupBy("grp").agg(F.count("*").alias("size")).filter("size > 1").select("grp")
     groups = stored(groups.join(several, "grp", "left_semi").select("grp", "doc_id", "n_shingles"), "near_copies_groups")
-    links = _group_links(docs.filter("doc_id IS NOT NULL"), groups, n, percent)
+    sketches = known.select("doc_id", F.col("n_shingles").alias("size"), F.col("sketch").alias("grams"))
+    likely = stored(_group_links(groups, sketches, "u2", percent), "near_copies_likely")
+    likely = stored(likely.select("grp", F.explode(F.array("u", "v")).alias("doc_id")).distinct(), "near_copies_likely")
+    groups = stored(groups.join(likely.hint("merge"), ["grp", "doc_id"], "left_semi"), "near_copies_groups")
+    whole = _whole_sets(docs.filter("doc_id IS NOT NULL"), groups.select("doc_id").distinct(), n)
+    links = _group_links(groups, whole, "u8", percent).select("u", "v")
     # A repeated id can stand for one text and be a copy of another.
     links = links.union(known.join(classes, "set_key").filter("doc_id <> stands").select("stands", "doc_id"))
     roots = smallest_reachable(links)

@@ -123,3 +123,33 @@ def test_copies_are_dropped_from_a_similarity_of_80_per_cent_on(spark):
     kept = lambda *ids: {r["doc_id"] for r in near_copies.without_near_copies(corpus(spark, {i: texts[i] for i in ids})).collect()}
     assert kept(1, 2, 11, 12) == {1, 11}
     assert kept(1, 3, 11, 13) == {1, 3, 11, 13}
+
+
+def test_sketches_lose_no_link_and_tell_common_passages_apart():
+    rng = np.random.default_rng(6)
+    for size in (5, 60, 2000, 90_000):
+        grams = np.unique(rng.integers(0, 2**64, size, np.uint64))
+        other = np.unique(np.append(grams[len(grams) // 9 :], rng.integers(0, 2**64, len(grams) // 9, np.uint64)))
+        half = np.unique(np.append(grams[len(grams) // 2 :], rng.integers(0, 2**64, len(grams) // 2, np.uint64)))
+        linked = lambda *sets: near_copies.tile_links(
+            np.arange(2), [near_copies.sketch(s) for s in sets], np.array([len(s) for s in sets]), np.zeros(2, int), 80
+        )
+        assert linked(grams, other) == [(0, 1)]
+        assert size > 2000 or linked(grams, half) == []
+
+
+def test_texts_with_a_common_passage_are_not_fetched_again(spark, monkeypatch):
+    fetched = []
+    whole_sets = near_copies._whole_sets
+
+    def seen(docs, wanted, n):
+        fetched.extend(r["doc_id"] for r in wanted.collect())
+        return whole_sets(docs, wanted, n)
+
+    monkeypatch.setattr(near_copies, "_whole_sets", seen)
+    passage = " ".join(f"p{i}" for i in range(300))
+    texts = {k: passage + " " + " ".join(f"w{k}_{i}" for i in range(100)) for k in range(1, 9)}
+    texts[9] = texts[8] + " end"
+    got = {r["doc_id"]: r["component_id"] for r in near_copies.near_copy_groups(corpus(spark, texts), 5, 80).collect()}
+    assert got == {k: min(k, 8) for k in texts}
+    assert sorted(fetched) == [8, 9]
