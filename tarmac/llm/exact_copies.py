@@ -55,6 +55,8 @@ def take_in(digests: DataFrame, index: str, delivery: str | None = None, buckets
         fresh = groups.join(spark.table(index).hint("merge"), "digest", "left_anti")
     else:
         fresh = groups
+    # Each bucket comes from one task, which writes one file for it.
+    fresh = fresh.repartition(buckets, F.pmod(F.hash("digest"), F.lit(buckets)))
     fresh.write.bucketBy(buckets, "digest").sortBy("digest").mode("append").saveAsTable(index)
     # One row per digest of the delivery.  Written before the join with the rows, so that both
     # sides of that join are shuffled and a text with very many copies can be split over tasks.

@@ -48,3 +48,15 @@ def test_no_index_is_left_behind(spark):
     assert exact_copies.copies(corpus(spark, {})).count() == 0
     assert exact_copies.without_copies(corpus(spark, TEXTS)).count() == 6
     assert {t.name for t in spark.catalog.listTables()} == before
+
+
+def test_a_delivery_adds_one_file_to_a_bucket(spark):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before, index = spark.conf.get(coalesce), exact_copies.new_index(spark)
+    spark.conf.set(coalesce, "false")
+    try:
+        exact_copies.take_in(exact_copies.digested(corpus(spark, {i: f"text {i}" for i in range(400)})), index, buckets=8)
+    finally:
+        spark.conf.set(coalesce, before)
+    assert len(spark.table(index).inputFiles()) == 8
+    assert spark.table(index).count() == 400
