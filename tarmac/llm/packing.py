@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import string
 import unicodedata
 from collections.abc import Iterator
 
@@ -35,8 +36,8 @@ BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b n
 class ChunkIds(dict):
     """Token ids of texts without blanks, as little-endian 32-bit integers, computed once each.
 
-    The tokenizer never joins characters across a blank, so a text's ids are those of its
-    chunks one after the other.
+    The tokenizer never joins characters across a blank or a line's end, so a text's ids are
+    those of its chunks one after the other.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -48,9 +49,11 @@ class ChunkIds(dict):
         self.model = self.tokenizer.model
 
     def __missing__(self, chunk: str) -> bytes:
-        if chunk[-1:] in (".", ",") and chunk[-2:-1].isalpha():
+        before = chunk.rstrip(string.punctuation)
+        if before != chunk and before[-1:].isalpha() and before[-1] != "\u0130":
             # Letters and punctuation are separate to the tokenizer, so the word before is looked up by itself.
-            value = self[chunk] = self[chunk[:-1]] + self[chunk[-1]]
+            # Only the dot that a dotted capital I leaves behind would join what follows.
+            value = self[chunk] = self[before] + self[chunk[len(before) :]]
             return value
         if chunk.isalpha() and chunk == chunk.lower() and unicodedata.is_normalized("NFC", chunk):
             # One word as the model sees it: no need for the steps that find words in a text.
@@ -67,7 +70,7 @@ class ChunkIds(dict):
             # What the tokenizer does to each character anyway; it knows no final sigma.  Lower-casing a
             # dotted capital I leaves a combining dot, whose order among other marks is settled before.
             text = text.replace("\u03a3", "\u03c3").lower()
-        return b"".join(map(self.__getitem__, text.split(" ")))
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 # One per Python worker, so that chunks stay known from task to task.

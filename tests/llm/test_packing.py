@@ -38,6 +38,15 @@ def test_pieces_hold_the_tokenizer_ids(spark):
         assert [x for s in sorted(got[i]) for x in got[i][s]] == want, i
 
 
+def test_words_are_known_whatever_surrounds_them():
+    with open(packing.word_tokenizer_file(), encoding="utf-8") as f:
+        known = packing.ChunkIds(f.read())
+    texts = ["Ends here.\nNext ends\n\nhere", "here!! next$$$ ends.\nhere,%%% next...", "next's here' 'ends' it'll! a1! 1a?'s x'!s é.\n\u0301 <\u0338 a<\u0338", "\u0130. \u0130!"]
+    for text in texts:
+        assert np.frombuffer(known.of(text), "<u4").tolist() == known.tokenizer.encode(text, add_special_tokens=False).ids
+    assert not [chunk for chunk in known if "\n" in chunk]
+
+
 def test_sequences_are_full_and_without_gaps(spark, monkeypatch):
     monkeypatch.setattr(packing, "PIECES_PER_TASK", 5)
     rng = random.Random(1)
