@@ -8,10 +8,12 @@ are judged on the documents as given.  The join is exact:
 * The words of a set are ordered by rarity in the corpus.  Two sets above the threshold
   share a word among the first few of each (prefix filter), have similar sizes (length
   filter), and have enough words left from the shared one on (position filter).
-* Each class first meets only the earliest class of each of its prefix words, so a family
-  of variants costs a comparison per variant and not one per pair.  Classes without a
-  match there meet all earlier ones that pass the filters.
-* Candidate pairs are verified on their whole sets.
+* Every set has a parity sketch of 128 bits, each word flipping one.  Two sketches never
+  differ in more bits than the sets do in words, which tells nearly all other pairs apart.
+* Each class meets the earlier ones of each of its prefix words in order, until LIKELY of
+  them have passed all filters, so a family of variants costs few comparisons per variant
+  and not one per pair.  These pairs are verified on whole sets.  Classes for which all of
+  them fail and more are left meet all earlier ones that pass the filters.
 
 Lines without words stay, as do rows without an id.  Rows that repeat each other whole
 are treated alike.
@@ -23,99 +25,262 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import WordHashes, documents, in_batches, stored
+from tarmac.llm.common import STEP, documents, in_batches, mixed, stored
 
 PERCENT = 80
 # Words whose rarity is told apart; all others are rarer than these and ordered by hash.
 RANKED_WORDS = 65_536
-
-
-def _line_sets(text: bytes | None, hashes: WordHashes) -> Iterator[tuple[int, np.ndarray, int]]:
-    """(line number, sorted word hashes, key of the set) of every line with a word."""
-    for number, line in enumerate((text or b"").split(b"\n")):
-        words = line.split()
-        if words:
-            found = np.unique(hashes.of(words))
-            yield number, found, xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)
-
-
-def _word_ranks(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The RANKED_WORDS words found in most lines: their hashes, sorted, and the rank of each by frequency."""
-    schema = pa.schema([("word", pa.int64()), ("lines", pa.int64())])
+RANK_BITS = 17
+
+TEXT_SLICE = 1 << 19  # bytes of text worked on at once
+COUNTED_WORDS = 4_000_000  # words counted at once
+ENTRIES = 100_000  # prefix words matched at once
+LIKELY = 4
+
+SPACES = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
+LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+PLACE = ["doc_id", "line", "key"]
+
+
+def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of the texts, in order, and the number of words in every line."""
+    held = b"\n" + b"\n".join(texts) + b"\n" * 9
+    data = np.frombuffer(held, np.uint8, len(held) - 8)
+    eights = np.ndarray(len(data), "<u8", held, strides=(1,))  # the eight bytes from each position on
+    space = SPACES[data]
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+    starts, length = edges[::2], edges[1::2] - edges[::2]
+    hashes = mixed((eights[starts] & LOW_BYTES[np.minimum(length, 8)]) + length.astype(np.uint64) * np.uint64(STEP))
+    rest, done = np.flatnonzero(length > 8), 8
+    while len(rest):
+        left = length[rest] - done
+        part = eights[starts[rest] + done] & LOW_BYTES[np.minimum(left, 8)]
+        hashes[rest] = mixed(hashes[rest] * np.uint64(STEP) ^ part)
+        rest, done = rest[left > 8], done + 8
+    return hashes, np.diff(np.searchsorted(starts, np.flatnonzero(data == 10)))
+
+
+def _line_sets(texts: list[bytes], ranked: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The word sets of all lines with a word.
+
+    Returned are the number of each such line, counted through all texts, where its words
+    start, the distinct words line by line, rarest first, and the key of each set.
+    """
+    words, counts = _words(texts)
+    line = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
+    at = np.searchsorted(ranked, words)
+    rarity = np.where(np.append(ranked, np.uint64(0))[at] == words, np.append(ranks, np.uint64(0))[at], np.uint64(0))
+    # Line, rarity and as much of the hash as fits in one number, which sorts faster than all three.
+    free = 64 - len(counts).bit_length() - RANK_BITS
+    joint = (line << np.uint64(free + RANK_BITS)) | (rarity << np.uint64(free)) | (words >> np.uint64(64 - free))
+    order = np.argsort(joint)
+    joint, ordered = joint[order], words[order]
+    if np.any((joint[1:] == joint[:-1]) & (ordered[1:] != ordered[:-1])):
+        ordered = words[np.lexsort((words, rarity, line))]
+    new = np.ones(len(words), bool)
+    new[1:] = (line[1:] != line[:-1]) | (ordered[1:] != ordered[:-1])
+    words, line = ordered[new], line[new]
+    first = np.ones(len(words), bool)
+    first[1:] = line[1:] != line[:-1]
+    starts = np.flatnonzero(first)
+    keys = mixed(np.add.reduceat(mixed(words), starts)) if len(words) else words
+    return line[starts].astype(np.int64), starts, words, keys.view(np.int64)
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
+    """The first column and the texts in the second, about TEXT_SLICE bytes of text at a time."""
+    for batch in batches:
+        ids, texts, size = [], [], 0
+        for i, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+            ids.append(i)
+            texts.append(value.as_py() or b"")
+            size += len(texts[-1])
+            if size >= TEXT_SLICE:
+                yield ids, texts
+                ids, texts, size = [], [], 0
+        if ids:
+            yield ids, texts
+
+
+def _word_ranks(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The RANKED_WORDS most frequent words: their hashes, sorted, and the rank of each by frequency.
+
+    A word that is met once in a few million is not counted there.  Ranks decide how many
+    comparisons are made, never what is found.
+    """
+    schema = pa.schema([("word", pa.int64()), ("n", pa.int64())])
+
+    def counted(held):
+        words, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(words[n > 1].view(np.int64)), pa.array(n[n > 1])], schema=schema)
 
     def count(batches):
-        hashes = WordHashes()
-        for batch in batches:
-            for start in range(0, batch.num_rows, 2_000):
-                sets = [s for t in batch.column(0).slice(start, 2_000) for _, s, _ in _line_sets(t.as_py(), hashes)]
-                if sets:
-                    words, lines = np.unique(np.concatenate(sets), return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(lines)], schema=schema)
-
-    counts = docs.select(F.col("text").cast("binary")).mapInArrow(count, "word bigint, lines bigint")
-    top = counts.groupBy("word").agg(F.sum("lines").alias("lines")).orderBy(F.desc("lines"), "word").limit(RANKED_WORDS).collect()
+        held, size = [], 0
+        for _, texts in _slices(batches):
+            held.append(_words(texts)[0])
+            size += len(held[-1])
+            if size >= COUNTED_WORDS:
+                yield counted(held)
+                held, size = [], 0
+        if held:
+            yield counted(held)
+
+    counts = rows.mapInArrow(count, "word bigint, n bigint")
+    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(RANKED_WORDS).collect()
     words = np.array([r["word"] for r in top], np.int64).view(np.uint64)
     order = np.argsort(words)
-    return words[order], (len(top) - order).astype(np.int64)
+    return words[order], (len(top) - order).astype(np.uint64)
 
 
-def prefix_length(size: int, percent: int) -> int:
-    return size - -(-percent * size // 100) + 1
+def prefix_length(size: np.ndarray, percent: int) -> np.ndarray:
+    """How many of its rarest words a set is found by; none where only an equal set is similar enough."""
+    return np.where(100 * size < percent * (size + 1), 0, size - -(-percent * size // 100) + 1)
 
 
 def _classes(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Every line with its set key, and per distinct set its first line, size and rarest words."""
-    ranked, ranks = _word_ranks(docs)
-    schema = pa.schema([(c, pa.int64()) for c in ("doc_id", "line", "key", "size")] + [("prefix", pa.list_(pa.int64()))])
+    """The place of every line, and per distinct set its first place, size, sketch and rarest words."""
+    rows = docs.select("doc_id", F.col("text").cast("binary"))
+    ranked, ranks = _word_ranks(rows)
+    longs = [*PLACE, "size", "low", "high"]
+    schema = pa.schema([(c, pa.int64()) for c in longs] + [("prefix", pa.list_(pa.int64()))])
 
     def describe(batches):
-        hashes = WordHashes()
-
-        def rows():
-            for batch in batches:
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    for number, words, key in _line_sets(text.as_py(), hashes):
-                        at = np.minimum(np.searchsorted(ranked, words), len(ranked) - 1)
-                        rarity = np.where(ranked[at] == words, ranks[at], 0)
-                        first = words[np.lexsort((words, rarity))][: prefix_length(len(words), percent)]
-                        yield doc_id, number, key, len(words), first.view(np.int64)
-
-        return in_batches(rows(), schema)
-
-    rows = docs.select("doc_id", F.col("text").cast("binary"))
-    lines = stored(rows.mapInArrow(describe, "doc_id bigint, line bigint, key bigint, size bigint, prefix array<bigint>"), "lines")
-    firsts = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line", "key")).alias("place"))
-    firsts = stored(firsts.select("place.*"), "lines_firsts")
-    return lines, firsts
+        for ids, texts in _slices(batches):
+            number, starts, words, keys = _line_sets(texts, ranked, ranks)
+            if not len(words):
+                continue
+            n_lines = np.array([t.count(b"\n") + 1 for t in texts])
+            row = np.repeat(np.arange(len(texts)), n_lines)[number]
+            size = np.diff(np.append(starts, len(words)))
+            bit, upper = np.uint64(1) << (words & np.uint64(63)), (words & np.uint64(64)) > 0
+            low, high = (np.bitwise_xor.reduceat(bit * half, starts).view(np.int64) for half in (~upper, upper))
+            prefix = prefix_length(size, percent)
+            rare = np.arange(len(words)) - np.repeat(starts, size) < np.repeat(prefix, size)
+            ends = np.append(0, np.cumsum(prefix)).astype(np.int32)
+            columns = [np.array(ids, np.int64)[row], number - (np.cumsum(n_lines) - n_lines)[row], keys, size, low, high]
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(words[rare].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), lists], schema=schema)
+
+    lines = stored(rows.mapInArrow(describe, ", ".join(f"{c} bigint" for c in longs) + ", prefix array<bigint>"), "lines")
+    firsts = lines.groupBy("key").agg(F.min(F.struct(*longs, "prefix")).alias("first"))
+    return lines.select(PLACE), stored(firsts.select("first.*"), "lines_firsts")
+
+
+def _entries(firsts: DataFrame) -> DataFrame:
+    """One row per class and prefix word."""
+    rows = firsts.select(*PLACE, "size", "low", "high", F.posexplode("prefix").alias("at", "word"))
+    return rows.select("doc_id", "line", "size", F.col("at").cast("bigint"), "word", "key", "low", "high")
+
+
+def _first_likely(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a class and the first earlier ones that pass the filters, by each of its prefix words.
+
+    ``more`` tells that a class has further earlier ones, which were not looked at.
+    """
+    ends = [f"{end}_{c}" for end in ("later", "earlier") for c in PLACE]
+    schema = pa.schema([(c, pa.int64()) for c in ends] + [("more", pa.bool_())])
+
+    def pairs(table: pa.Table) -> pa.RecordBatch:
+        word, size, at = (table.column(c).to_numpy() for c in ("word", "size", "at"))
+        low, high = (table.column(c).to_numpy().view(np.uint64) for c in ("low", "high"))
+        new = np.append(True, word[1:] != word[:-1])[: len(word)]
+        begin = np.flatnonzero(new)[np.cumsum(new) - 1]
+        later, step = np.flatnonzero(~new), 0
+        found = np.zeros(len(word), np.int64)
+        pairs = [(later[:0], later[:0], new[:0])]
+        while len(later):
+            earlier = begin[later] + step
+            a, b = size[later], size[earlier]
+            near = np.flatnonzero(100 * np.minimum(a, b) >= percent * np.maximum(a, b))
+            x, y, a, b = later[near], earlier[near], a[near], b[near]
+            most = np.minimum(at[x], at[y]) + np.minimum(a - at[x], b - at[y])
+            differing = np.bitwise_count(low[x] ^ low[y]).astype(np.int64) + np.bitwise_count(high[x] ^ high[y])
+            passes = ((100 + percent) * most >= percent * (a + b)) & ((100 + percent) * differing <= (100 - percent) * (a + b))
+            x, y = x[passes], y[passes]
+            found[x] += 1
+            pairs.append((x, y, (found[x] == LIKELY) & (y + 1 < x)))
+            later = later[(found[later] < LIKELY) & (earlier + 1 < later)]
+            step += 1
+        x, y, more = map(np.concatenate, zip(*pairs))
+        places = [table.column(c).to_numpy() for c in PLACE]
+        return pa.RecordBatch.from_arrays([pa.array(c[end]) for end in (x, y) for c in places] + [pa.array(more)], schema=schema)
+
+    def match(batches):
+        held, size, enough = [], 0, ENTRIES
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size >= enough:
+                table = pa.Table.from_batches(held)
+                words = table.column("word").to_numpy()
+                whole = int(np.searchsorted(words, words[-1]))  # the last word may go on in the next batch
+                yield pairs(table.slice(0, whole))
+                held, size = table.slice(whole).to_batches(), size - whole
+                enough = max(ENTRIES, 2 * size)
+        if size:
+            yield pairs(pa.Table.from_batches(held))
+
+    dealt = entries.repartition("word").sortWithinPartitions("word", *PLACE)
+    found = dealt.mapInArrow(match, ", ".join(f"{c} bigint" for c in ends) + ", more boolean")
+    found = found.groupBy(*ends).agg(F.max("more").alias("more"))
+    later, earlier = (F.struct(*(F.col(f"{end}_{c}").alias(c) for c in PLACE)) for end in ("later", "earlier"))
+    return found.select(later.alias("later"), earlier.alias("earlier"), "more")
+
+
+def _all_likely(some: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
+    """All pairs of a class in ``some`` and an earlier one that pass the filters: later and earlier place."""
+    a, b = some.alias("a"), entries.alias("b")
+    later, earlier = (F.struct(*(F.col(f"{end}.{c}") for c in PLACE)) for end in ("a", "b"))
+    total = F.col("a.size") + F.col("b.size")
+    most = F.least("a.at", "b.at") + F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+    differing = sum(F.bit_count(F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}"))) for half in ("low", "high"))
+    passes = (
+        (F.col("a.word") == F.col("b.word"))
+        & (later > earlier)
+        & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
+        & ((100 + percent) * most >= percent * total)
+        & ((100 + percent) * differing <= (100 - percent) * total)
+    )
+    return a.join(b, passes).select(later.alias("later"), earlier.alias("earlier")).distinct()
+
+
+def _wanted_sets(texts: list[bytes], wanted: list[list]) -> Iterator[tuple[int, int, int, np.ndarray]]:
+    """(row, line, key, words) of the wanted lines of each text that have the wanted key."""
+    places, lines = [], []
+    for row, (text, some) in enumerate(zip(texts, wanted)):
+        if some:
+            given = text.split(b"\n")
+            for x in some:
+                if x["line"] < len(given):
+                    places.append((row, x["line"], x["key"]))
+                    lines.append(given[x["line"]])
+    none = np.empty(0, np.uint64)
+    number, starts, words, keys = _line_sets(lines, none, none)
+    for i, found, key in zip(number.tolist(), np.split(words, starts[1:]), keys.tolist()):
+        if places and places[i][2] == key:
+            yield *places[i], found
 
 
 def _matched(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The later places of the (later, earlier) pairs that are similar enough, verified on whole sets."""
-    pairs = stored(pairs.distinct(), "lines_pairs")
+    """The later places of the stored (later, earlier) pairs that are similar enough, verified on whole sets."""
     ends = pairs.select("later.*").union(pairs.select("earlier.*")).distinct()
-    ends = ends.groupBy("doc_id").agg(F.collect_list(F.struct("line", "key")).alias("lines"))
-    place = "struct<doc_id:bigint,line:bigint,key:bigint>"
-    types = pa.struct([(c, pa.int64()) for c in ("doc_id", "line", "key")])
+    ends = stored(ends.groupBy("doc_id").agg(F.collect_list(F.struct("line", "key")).alias("lines")), "lines_ends")
+    types = pa.struct([(c, pa.int64()) for c in PLACE])
     schema = pa.schema([("place", types), ("words", pa.list_(pa.int64()))])
 
     def fetch(batches):
-        hashes = WordHashes()
-
         def rows():
-            for batch in batches:
-                for doc_id, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                    wanted = {(x["line"], x["key"]) for x in wanted}
-                    for line, words, key in _line_sets(text.as_py(), hashes):
-                        if (line, key) in wanted:
-                            yield {"doc_id": doc_id, "line": line, "key": key}, words.view(np.int64)
+            for ids, texts in _slices(batches):
+                for row, line, key, words in _wanted_sets(texts, [x["lines"] for x in ids]):
+                    yield {"doc_id": ids[row]["doc_id"], "line": line, "key": key}, words.view(np.int64)
 
         return in_batches(rows(), schema)
 
-    texts = docs.select("doc_id", F.col("text").cast("binary")).join(ends.hint("merge"), "doc_id")
+    texts = docs.select("doc_id", F.col("text").cast("binary")).join(ends, "doc_id").select(F.struct("doc_id", "lines"), "text")
+    place = "struct<doc_id:bigint,line:bigint,key:bigint>"
     sets = stored(texts.mapInArrow(fetch, f"place {place}, words array<bigint>"), "lines_sets")
     a, b = (sets.select(F.col("place").alias(end), F.col("words").alias(f"{end}_words")) for end in ("later", "earlier"))
     shared = F.size(F.array_intersect("later_words", "earlier_words"))
@@ -127,29 +292,14 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """doc_id, line (from 0) and key of every line to remove."""
     docs = docs.filter("doc_id IS NOT NULL").select("doc_id", "text")
     lines, firsts = _classes(docs, percent)
-    entries = lines.join(firsts, ["doc_id", "line", "key"], "left_semi").distinct().select(
-        F.struct("doc_id", "line", "key").alias("place"), "size", F.posexplode("prefix").alias("at", "word")
-    )
-    entries = stored(entries, "lines_entries")
-    earliest = entries.groupBy("word").agg(F.min(F.struct("place", "size", "at")).alias("e"), F.count("*").alias("n")).filter("n > 1")
-    earliest = stored(earliest.select("word", "e.*"), "lines_earliest")
-
-    def candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        a, b = later.alias("a"), earlier.alias("b")
-        total = F.col("a.size") + F.col("b.size")
-        most = F.least("a.at", "b.at") + F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-        passes = (
-            (F.col("a.word") == F.col("b.word"))
-            & (F.col("a.place") > F.col("b.place"))
-            & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
-            & ((100 + percent) * most >= percent * total)
-        )
-        return a.join(b, passes).select(F.col("a.place").alias("later"), F.col("b.place").alias("earlier"))
-
-    near = _matched(docs, candidates(entries, earliest), percent)
-    open_entries = entries.join(earliest.select("word"), "word", "left_semi").join(near, F.col("place") == F.col("later"), "left_anti")
-    near = near.union(_matched(docs, candidates(open_entries, entries), percent))
-    copies = lines.select("doc_id", "line", "key").distinct().join(firsts, ["doc_id", "line", "key"], "left_anti")
+    likely = stored(_first_likely(_entries(firsts), percent), "lines_likely")
+    near = _matched(docs, likely, percent)
+    undecided = stored(likely.filter("more").join(near, "later", "left_anti").select("later.*").distinct(), "lines_undecided")
+    if not undecided.isEmpty():
+        some = stored(_entries(firsts.join(undecided, PLACE, "left_semi")), "lines_undecided")
+        others = _entries(firsts).join(some.select("word").distinct(), "word", "left_semi")
+        near = near.union(_matched(docs, stored(_all_likely(some, others, percent), "lines_pairs"), percent))
+    copies = lines.distinct().join(firsts, PLACE, "left_anti")
     return copies.union(near.select("later.*"))
 
 
@@ -161,19 +311,17 @@ def without_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame
     schema = pa.schema([("doc_id", pa.int64()), ("text", pa.binary()), ("n_lines", pa.int64()), ("n_removed", pa.int64())])
 
     def cut(batches):
-        hashes = WordHashes()
-
         def kept():
             for batch in batches:
-                for doc_id, value, gone in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                    text = value.as_py()
-                    all_lines = [] if text is None else text.split(b"\n")
-                    drop = set()
+                ids, texts, removed = (batch.column(c).to_pylist() for c in range(3))
+                drop = [set() for _ in ids]
+                for row, line, _, _ in _wanted_sets(texts, removed):
+                    drop[row].add(line)
+                for doc_id, text, gone in zip(ids, texts, drop):
+                    given = [] if text is None else text.split(b"\n")
                     if gone:
-                        wanted = {(x["line"], x["key"]) for x in gone}
-                        drop = {n for n, _, key in _line_sets(text, hashes) if (n, key) in wanted}
-                        text = b"\n".join(x for n, x in enumerate(all_lines) if n not in drop)
-                    yield doc_id, text, len(all_lines), len(drop)
+                        text = b"\n".join(x for n, x in enumerate(given) if n not in gone)
+                    yield doc_id, text, len(given), len(gone)
 
         return in_batches(kept(), schema)
 

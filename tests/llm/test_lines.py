@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tarmac.llm import lines
+from tarmac.sources import workdir
 from tests.llm.helpers import corpus
 
 
@@ -49,6 +50,21 @@ def test_kept_lines_equal_all_comparisons(spark, monkeypatch, ranked):
     assert {r["doc_id"]: tuple(r)[1:] for r in got} == brute_force(texts)
 
 
+def test_lines_whose_first_likely_partners_fail_meet_all_others(spark, monkeypatch):
+    monkeypatch.setattr(lines, "LIKELY", 1)
+    texts = made_up_texts(7)
+    got = lines.without_repeated_lines(corpus(spark, texts)).collect()
+    assert {r["doc_id"]: tuple(r)[1:] for r in got} == brute_force(texts)
+
+
+def test_stored_steps_take_less_room_than_the_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workdir, "checkpoint_root", lambda spark: str(tmp_path))
+    rng = random.Random(5)
+    texts = {i: "\n".join(" ".join(f"w{rng.randrange(3_000)}" for _ in range(40)) for _ in range(20)) for i in range(400)}
+    assert lines.without_repeated_lines(corpus(spark, texts)).agg({"n_removed": "sum"}).first()[0] == 0
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < sum(map(len, texts.values()))
+
+
 def test_odd_tables(spark):
     assert lines.without_repeated_lines(corpus(spark, {})).count() == 0
     rows = lines.without_repeated_lines(corpus(spark, [(None, "a b"), (1, "a b"), (1, "a b"), (2, "a b\nc")])).collect()
