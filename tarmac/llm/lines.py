@@ -13,7 +13,9 @@ are judged on the documents as given.  The join is exact:
 * Each class meets the earlier ones of each of its prefix words in order, until LIKELY of
   them have passed all filters, so a family of variants costs few comparisons per variant
   and not one per pair.  These pairs are verified on whole sets.  Classes for which all of
-  them fail and more are left meet all earlier ones that pass the filters.
+  them fail meet all earlier ones that pass the filters, by the words that had more of them.
+* The words are dealt into TURNS parts, compared one after the other, so that only one part
+  of all prefix words is on disk at a time.
 
 Lines without words stay, as do rows without an id.  Rows that repeat each other whole
 are treated alike.
@@ -22,6 +24,7 @@ are treated alike.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +42,8 @@ TEXT_SLICE = 1 << 19  # bytes of text worked on at once
 COUNTED_WORDS = 4_000_000  # words counted at once
 ENTRIES = 100_000  # prefix words matched at once
 LIKELY = 4
+TURNS = 2
+SLOTS = 1 << 20  # most rows sent to every executor to tell which rows a join may need
 
 SPACES = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -175,17 +180,33 @@ def _entries(firsts: DataFrame) -> DataFrame:
     return rows.select("doc_id", "line", "size", F.col("at").cast("bigint"), "word", "key", "low", "high")
 
 
+def _maybe_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``column`` may be in that of ``wanted``: all that are, and few others while those are few.
+
+    The values are told apart by SLOTS hashes, so what every executor gets stays small, and a
+    join with ``wanted`` need not shuffle the whole of ``rows``.
+    """
+    slot = F.pmod(F.xxhash64(column), F.lit(SLOTS)).alias("slot")
+    return rows.withColumn("slot", slot).join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi").drop("slot")
+
+
 def _first_likely(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs of a class and the first earlier ones that pass the filters, by each of its prefix words.
 
-    ``more`` tells that a class has further earlier ones, which were not looked at.
+    ``word`` is set where the class has further earlier ones by that word, which were not looked at.
     """
     ends = [f"{end}_{c}" for end in ("later", "earlier") for c in PLACE]
-    schema = pa.schema([(c, pa.int64()) for c in ends] + [("more", pa.bool_())])
+    schema = pa.schema([(c, pa.int64()) for c in [*ends, "word"]])
 
     def pairs(table: pa.Table) -> pa.RecordBatch:
-        word, size, at = (table.column(c).to_numpy() for c in ("word", "size", "at"))
-        low, high = (table.column(c).to_numpy().view(np.uint64) for c in ("low", "high"))
+        word = table.column("word").to_numpy()
+        same = word[1:] == word[:-1]
+        shared = np.flatnonzero(np.append(False, same) | np.append(same, False)[: len(word)])
+        places = [table.column(c).to_numpy()[shared] for c in PLACE]
+        order = np.lexsort((*places[::-1], word[shared]))
+        shared, places = shared[order], [c[order] for c in places]
+        word, size, at = (table.column(c).to_numpy()[shared] for c in ("word", "size", "at"))
+        low, high = (table.column(c).to_numpy()[shared].view(np.uint64) for c in ("low", "high"))
         new = np.append(True, word[1:] != word[:-1])[: len(word)]
         begin = np.flatnonzero(new)[np.cumsum(new) - 1]
         later, step = np.flatnonzero(~new), 0
@@ -205,8 +226,8 @@ def _first_likely(entries: DataFrame, percent: int) -> DataFrame:
             later = later[(found[later] < LIKELY) & (earlier + 1 < later)]
             step += 1
         x, y, more = map(np.concatenate, zip(*pairs))
-        places = [table.column(c).to_numpy() for c in PLACE]
-        return pa.RecordBatch.from_arrays([pa.array(c[end]) for end in (x, y) for c in places] + [pa.array(more)], schema=schema)
+        columns = [pa.array(c[end]) for end in (x, y) for c in places]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(word[x], mask=~more)], schema=schema)
 
     def match(batches):
         held, size, enough = [], 0, ENTRIES
@@ -223,11 +244,10 @@ def _first_likely(entries: DataFrame, percent: int) -> DataFrame:
         if size:
             yield pairs(pa.Table.from_batches(held))
 
-    dealt = entries.repartition("word").sortWithinPartitions("word", *PLACE)
-    found = dealt.mapInArrow(match, ", ".join(f"{c} bigint" for c in ends) + ", more boolean")
-    found = found.groupBy(*ends).agg(F.max("more").alias("more"))
+    dealt = entries.repartition("word").sortWithinPartitions("word")
+    found = dealt.mapInArrow(match, ", ".join(f"{c} bigint" for c in schema.names)).distinct()
     later, earlier = (F.struct(*(F.col(f"{end}_{c}").alias(c) for c in PLACE)) for end in ("later", "earlier"))
-    return found.select(later.alias("later"), earlier.alias("earlier"), "more")
+    return found.select(later.alias("later"), earlier.alias("earlier"), "word")
 
 
 def _all_likely(some: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
@@ -279,7 +299,8 @@ def _matched(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 
         return in_batches(rows(), schema)
 
-    texts = docs.select("doc_id", F.col("text").cast("binary")).join(ends, "doc_id").select(F.struct("doc_id", "lines"), "text")
+    texts = _maybe_in(docs.select("doc_id", F.col("text").cast("binary")), "doc_id", ends)
+    texts = texts.join(ends.hint("merge"), "doc_id").select(F.struct("doc_id", "lines"), "text")
     place = "struct<doc_id:bigint,line:bigint,key:bigint>"
     sets = stored(texts.mapInArrow(fetch, f"place {place}, words array<bigint>"), "lines_sets")
     a, b = (sets.select(F.col("place").alias(end), F.col("words").alias(f"{end}_words")) for end in ("later", "earlier"))
@@ -292,13 +313,17 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """doc_id, line (from 0) and key of every line to remove."""
     docs = docs.filter("doc_id IS NOT NULL").select("doc_id", "text")
     lines, firsts = _classes(docs, percent)
-    likely = stored(_first_likely(_entries(firsts), percent), "lines_likely")
-    near = _matched(docs, likely, percent)
-    undecided = stored(likely.filter("more").join(near, "later", "left_anti").select("later.*").distinct(), "lines_undecided")
+    entries = _entries(firsts)
+    turns = [entries.filter(F.pmod("word", F.lit(TURNS)) == turn) for turn in range(TURNS)]
+    likely = reduce(DataFrame.union, [stored(_first_likely(turn, percent), "lines_likely") for turn in turns])
+    near = _matched(docs, stored(likely.select("later", "earlier").distinct(), "lines_pairs"), percent)
+    undecided = likely.filter("word IS NOT NULL").join(near, "later", "left_anti").select("later.*", "word").distinct()
+    undecided = stored(undecided, "lines_undecided")
     if not undecided.isEmpty():
-        some = stored(_entries(firsts.join(undecided, PLACE, "left_semi")), "lines_undecided")
-        others = _entries(firsts).join(some.select("word").distinct(), "word", "left_semi")
-        near = near.union(_matched(docs, stored(_all_likely(some, others, percent), "lines_pairs"), percent))
+        some = _entries(firsts.join(undecided, PLACE, "left_semi")).join(undecided, [*PLACE, "word"], "left_semi")
+        some = stored(some, "lines_undecided")
+        pairs = _all_likely(some, _maybe_in(entries, "word", some), percent)
+        near = near.union(_matched(docs, stored(pairs, "lines_pairs"), percent))
     copies = lines.distinct().join(firsts, PLACE, "left_anti")
     return copies.union(near.select("later.*"))
 

@@ -57,6 +57,30 @@ def test_lines_whose_first_likely_partners_fail_meet_all_others(spark, monkeypat
     assert {r["doc_id"]: tuple(r)[1:] for r in got} == brute_force(texts)
 
 
+def test_prefix_words_are_compared_in_parts(spark, monkeypatch):
+    seen, compare = [], lines._first_likely
+    monkeypatch.setattr(lines, "_first_likely", lambda entries, percent: seen.append(entries.count()) or compare(entries, percent))
+    texts = made_up_texts(11)
+    got = lines.without_repeated_lines(corpus(spark, texts)).collect()
+    assert {r["doc_id"]: tuple(r)[1:] for r in got} == brute_force(texts)
+    assert max(seen) < 0.7 * sum(seen)
+
+
+def test_partners_after_failed_ones_are_sought_only_by_words_that_had_more(spark, monkeypatch):
+    monkeypatch.setattr(lines, "LIKELY", 1)
+    seen, compare = [], lines._all_likely
+    monkeypatch.setattr(lines, "_all_likely", lambda some, *rest: seen.extend(some.collect()) or compare(some, *rest))
+    names = [f"w{i}" for i in range(4_000)]
+    by_hash = sorted(zip(lines._words([" ".join(names).encode()])[0].tolist(), names))
+    base = [name for _, name in by_hash[-10:]]
+    # Made-up words that flip the same bit, so the sketches of the first and last text are equal, though the texts are not similar.
+    a, b, c, d = [name for value, name in by_hash if value % 128 == 5][:4]
+    texts = {1: " ".join([*base, a, b]), 2: " ".join(base), 3: " ".join([*base, c, d])}
+    got = lines.without_repeated_lines(corpus(spark, texts)).collect()
+    assert {r["doc_id"]: tuple(r)[1:] for r in got} == brute_force(texts)
+    assert [(r["doc_id"], r["at"]) for r in seen] == [(3, 2)]
+
+
 def test_stored_steps_take_less_room_than_the_text(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(workdir, "checkpoint_root", lambda spark: str(tmp_path))
     rng = random.Random(5)
